@@ -124,37 +124,83 @@ def lake_keys(drop_files: DataFrame) -> DataFrame:
 
 # -- lake change detection ------------------------------------------------------------
 
+def _key_state(plan: DataFrame, upload_manifest: DataFrame, lake_objects: DataFrame) -> DataFrame:
+    """Add, per file, the manifest's checksum at its key and the stored object's SHA-256.
+
+    Lake objects are hashed only where a candidate file targets their key: the
+    candidate keys (one per dropped file, size-checked) are broadcast to a
+    semi-join on the lake listing, so object bodies are filtered where they are
+    read and never cross a shuffle.
+    """
+    recorded = (upload_manifest.groupBy(F.col("s3_key").alias("lake_key"))
+                .agg(F.max("checksum").alias("_m_checksum")))
+    targets = plan.where(F.col("error").isNull()).select(F.col("lake_key").alias("key")).distinct()
+    stored = (lake_objects.join(broadcast_if_small(targets), "key", "left_semi")
+              .select(F.col("key").alias("lake_key"),
+                      F.lower(F.sha2(F.col("content"), 256)).alias("_o_checksum")))
+    return plan.join(recorded, "lake_key", "left").join(stored, "lake_key", "left")
+
+
+def _judge(checksum: Column, manifest_checksum: Column, object_checksum: Column) -> Column:
+    return (F.when(manifest_checksum == checksum, F.lit("skip"))
+            .when(object_checksum == F.lower(checksum), F.lit("sync_manifest"))
+            .otherwise(F.lit("upload")))
+
+
 def upload_plan(drop_files: DataFrame, upload_manifest: DataFrame,
                 lake_objects: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Per lake-bound file: ``skip``, ``sync_manifest`` or ``upload`` (NULL with an error).
 
     Skip when the upload manifest has the key with the file's checksum; else
     record only when the lake object at the key has the same SHA-256 (case
-    ignored); else upload. Lake objects are hashed only where a candidate file
-    targets their key: the candidate keys (one per dropped file, size-checked)
-    are broadcast to a semi-join on the lake listing, so object bodies are
-    filtered where they are read and never cross a shuffle.
+    ignored); else upload. Each file is judged alone against the current lake
+    and manifest, even when several files share a key.
     """
     keys = keys if keys is not None else lake_keys(drop_files)
     catalog = file_catalog(drop_files).select("file_name", "checksum")
-    plan = keys.join(catalog, "file_name")
-    recorded = (upload_manifest.select(F.col("s3_key").alias("lake_key"),
-                                       F.col("checksum").alias("_m_checksum"))
-                .distinct())
-    plan = plan.join(recorded, (plan.lake_key == recorded.lake_key)
-                     & (plan.checksum == recorded._m_checksum), "left").drop(recorded.lake_key)
-    targets = plan.where(F.col("error").isNull()).select(F.col("lake_key").alias("key")).distinct()
-    stored = (lake_objects.join(broadcast_if_small(targets), "key", "left_semi")
-              .select(F.col("key").alias("lake_key"),
-                      F.lower(F.sha2(F.col("content"), 256)).alias("_o_checksum")))
-    plan = plan.join(stored, "lake_key", "left")
-    action = (F.when(F.col("error").isNotNull(), F.lit(None).cast("string"))
-              .when(F.col("_m_checksum").isNotNull(), F.lit("skip"))
-              .when(F.col("_o_checksum") == F.lower(F.col("checksum")), F.lit("sync_manifest"))
-              .otherwise(F.lit("upload")))
+    plan = _key_state(keys.join(catalog, "file_name"), upload_manifest, lake_objects)
+    action = F.when(F.col("error").isNull(),
+                    _judge(F.col("checksum"), F.col("_m_checksum"), F.col("_o_checksum")))
     return plan.select("file_name", "lake_key", "checksum", action.alias("action"), "error")
 
 
+def landing_plan(drop_files: DataFrame, upload_manifest: DataFrame,
+                 lake_objects: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The plan a landing run carries out: files sharing a key are judged in name order.
+
+    Landing applies files one after another, so a file sharing its key with
+    an earlier name sees the manifest record and object that the earlier file
+    left. Per key, the files (few: only names that clean alike share a key)
+    are folded in code-point order with ``aggregate``; a key held by one file
+    gets the same action as ``upload_plan``.
+    """
+    keys = keys if keys is not None else lake_keys(drop_files)
+    catalog = file_catalog(drop_files).select("file_name", "checksum")
+    plan = _key_state(keys.join(catalog, "file_name"), upload_manifest, lake_objects)
+    errors = plan.where(F.col("error").isNotNull()).select(
+        "file_name", "lake_key", "checksum", F.lit(None).cast("string").alias("action"), "error")
+    per_key = (plan.where(F.col("error").isNull())
+               .groupBy("lake_key")
+               .agg(F.array_sort(F.collect_list(F.struct("file_name", "checksum"))).alias("_files"),
+                    F.first("_m_checksum").alias("_m"), F.first("_o_checksum").alias("_o")))
+    init = F.struct(F.col("_m").alias("m"), F.col("_o").alias("o"),
+                    F.array().cast("array<struct<file_name:string,action:string>>").alias("done"))
+
+    def step(acc, f):
+        action = _judge(f["checksum"], acc["m"], acc["o"])
+        return F.struct(
+            F.when(action == "skip", acc["m"]).otherwise(f["checksum"]).alias("m"),
+            F.when(action == "upload", F.lower(f["checksum"])).otherwise(acc["o"]).alias("o"),
+            F.concat(acc["done"], F.array(F.struct(f["file_name"].alias("file_name"),
+                                                   action.alias("action")))).alias("done"))
+
+    folded = per_key.select("lake_key", F.inline(F.aggregate("_files", init, step)["done"]))
+    judged = (folded.join(catalog, "file_name")
+              .select("file_name", "lake_key", "checksum", "action",
+                      F.lit(None).cast("string").alias("error")))
+    return judged.unionByName(errors)
+
+
 def lake_key_collisions(drop_files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Valid lake-bound files sharing one lake key; the last name by code point prevails."""
     keys = keys if keys is not None else lake_keys(drop_files)

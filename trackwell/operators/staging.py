@@ -57,8 +57,10 @@ def _staged(raw: DataFrame, readings) -> DataFrame:
 def _quarantined(raw: DataFrame, readings, raw_columns: list[str]) -> DataFrame:
     failing = F.array_compact(F.array(*[
         F.when(reading.malformed, F.lit(col)) for col, (_, reading) in readings.items()]))
+    source = (F.col(SOURCE_FILE) if SOURCE_FILE in raw.columns
+              else F.lit(None).cast("string").alias(SOURCE_FILE))
     return (raw.where(~_all_readable(readings))
-               .select(*[F.col(c) for c in raw_columns], F.col(SOURCE_FILE),
+               .select(*[F.col(c) for c in raw_columns], source,
                        failing.alias("bad_columns")))
 
 
