@@ -49,19 +49,33 @@ def _all_readable(readings) -> Column:
     return ok
 
 
+def _keep_where(row: Column, keep: Column) -> Column:
+    """Rows of ``row`` (a struct) where ``keep`` holds, as a generator.
+
+    Parsing happens once, in the projection below the generator (where common
+    subexpressions are shared). A plain filter would be pushed below that
+    projection with the parsing rules substituted into its condition, parsing
+    every value twice in one oversized generated method.
+    """
+    return F.inline(F.when(keep, F.array(row)))
+
+
 def _staged(raw: DataFrame, readings) -> DataFrame:
-    return (raw.where(_all_readable(readings))
-               .select(*[reading.parsed.alias(name) for name, reading in readings.values()]))
+    parsed = raw.select(
+        F.struct(*[reading.parsed.alias(name) for name, reading in readings.values()]).alias("_row"),
+        _all_readable(readings).alias("_ok"))
+    return parsed.select(_keep_where(F.col("_row"), F.col("_ok")))
 
 
 def _quarantined(raw: DataFrame, readings, raw_columns: list[str]) -> DataFrame:
     failing = F.array_compact(F.array(*[
         F.when(reading.malformed, F.lit(col)) for col, (_, reading) in readings.items()]))
     source = (F.col(SOURCE_FILE) if SOURCE_FILE in raw.columns
-              else F.lit(None).cast("string").alias(SOURCE_FILE))
-    return (raw.where(~_all_readable(readings))
-               .select(*[F.col(c) for c in raw_columns], source,
-                       failing.alias("bad_columns")))
+              else F.lit(None).cast("string"))
+    checked = raw.select(
+        F.struct(*[F.col(c) for c in raw_columns], source.alias(SOURCE_FILE),
+                 failing.alias("bad_columns")).alias("_row"))
+    return checked.select(_keep_where(F.col("_row"), F.size("_row.bad_columns") > 0))
 
 
 def stage_activity(raw: DataFrame) -> DataFrame:

@@ -26,6 +26,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than there are cores.
+
+    Raw exports are CPU-heavy to parse. A large table already has many more
+    splits than cores and is returned unchanged (no shuffle); a small one held
+    in a single row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """The named input tables of one folder."""
 
@@ -37,10 +50,10 @@ class Tables:
         return read_table(self.spark, self.tables_dir, name)
 
     def activity(self) -> DataFrame:
-        return self.read(ACTIVITY_EXPORT)
+        return spread(self.read(ACTIVITY_EXPORT))
 
     def sleep(self) -> DataFrame:
-        return self.read(SLEEP_EXPORT)
+        return spread(self.read(SLEEP_EXPORT))
 
     def drop_files(self) -> DataFrame:
         return self.read(DROP_FILES)
