@@ -27,8 +27,6 @@ WHITESPACE = " \t\n\r\f\u000b"
 
 # Shape of a plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Shape of a whole number.
-WHOLE_TEXT = r"^[+-]?[0-9]+$"
 # Month/day/four-digit-year with one or two digits for month and day.
 MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # The same date, a space and a 12-hour clock time with AM or PM in any case.
@@ -69,20 +67,25 @@ def _present(col: Column) -> Column:
 
 
 def whole_number(col: Column, spark_type: str = "bigint") -> Reading:
-    """Integer text only (an optional sign and digits)."""
+    """Integer text only (an optional sign and digits).
+
+    Spark's string-to-integer cast accepts exactly that shape (NULL otherwise,
+    including on overflow), so it is the whole rule.
+    """
     t = _present(col)
-    parsed = F.when(t.rlike(WHOLE_TEXT), t.try_cast(spark_type))
-    return Reading(is_missing(col), parsed)
+    return Reading(is_missing(col), t.try_cast(spark_type))
 
 
 def rounded_integer(col: Column, spark_type: str = "int") -> Reading:
     """A decimal number rounded half to even, then fitted to ``spark_type``.
 
-    ``12.0`` gives 12, ``12.5`` gives 12 and ``13.5`` gives 14.
+    ``12.0`` gives 12, ``12.5`` gives 12 and ``13.5`` gives 14. Plain integer
+    text, by far the common case, takes the direct integer cast; only other
+    text goes through the decimal shape check and exact rounding.
     """
     t = _present(col)
     exact = F.when(t.rlike(DECIMAL_TEXT), t.try_cast(_WORK_DECIMAL))
-    parsed = F.bround(exact, 0).try_cast(spark_type)
+    parsed = F.coalesce(t.try_cast(spark_type), F.bround(exact, 0).try_cast(spark_type))
     return Reading(is_missing(col), parsed)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwell.operators import ingest, loads, manifests
+from trackwell.session import checkpointed
 from trackwell.sources.lake import LakeStore
 from trackwell.sources.warehouse import Warehouse
 
@@ -61,7 +62,7 @@ def _now():
 def _frozen(spark: SparkSession, df: DataFrame) -> DataFrame:
     """A decision table computed once and checkpointed to the shared folder, so the
     writes it drives cannot change it when it is read again."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 # -- direct load --------------------------------------------------------------------

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackwell.operators import ingest, loads, runs
+from trackwell.operators import ingest, manifests, runs
 from trackwell.plans import build
 from trackwell.plans.loads import (LandingErrors, State, run_direct_load, run_lake_reload,
                                    run_landing)
 from trackwell.plans.tracking import EVENTS_TABLE, RunTracker, StepFailed
-from trackwell.session import new_run_folder
+from trackwell.session import checkpointed, new_run_folder
 from trackwell.sources.lake import LakeStore
 from trackwell.sources.tables import Tables
 from trackwell.sources.warehouse import Warehouse
@@ -148,13 +148,11 @@ def scheduled_lake_chain(spark: SparkSession, drop_files: DataFrame, lake: LakeS
     Each task is retried once. Files that cannot be landed are reported by
     detection and by landing, and the valid files continue down the chain.
     """
-    from trackwell.operators import manifests
-
     keys = ingest.lake_keys(drop_files)
     upload_manifest = state.get("upload_manifest")
     report = _with_retry(lambda: manifests.pending_report(
         keys, ingest.upload_plan(drop_files, upload_manifest, lake.objects(), keys), None)
-        .checkpoint(eager=True))
+        .transform(checkpointed))
     try:
         _with_retry(lambda: run_landing(spark, drop_files, lake, state))
     except LandingErrors:
@@ -173,7 +171,3 @@ def scheduled_lake_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       _state(spark, tables))
     return results
 
-
-__all__ = ["direct_ingest", "load_replace_last_file", "direct_append_load",
-           "direct_ingest_rerun", "lake_landing", "landing_rerun", "lake_reload",
-           "direct_run", "scheduled_lake_run", "loads"]

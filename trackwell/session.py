@@ -61,6 +61,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` computed once and written to the shared checkpoint folder (lineage cut)."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession) + "/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to one job run."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
