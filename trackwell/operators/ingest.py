@@ -107,7 +107,7 @@ def lake_keys(drop_files: DataFrame) -> DataFrame:
              .select("file_name", "content", lake_dataset(F.col("file_name")).alias("lake_dataset"))
              .where(F.col("lake_dataset").isNotNull()))
     headers = B.HeaderCatalog.of(drop_files.sparkSession,
-                                 B.header_line(B.body_lines(F.col("content"))), bound)
+                                 B.leading_header_line(F.col("content")), bound)
     ranges = body_date_range(bound, "content", "lake_dataset", headers,
                              ["file_name", "lake_dataset"])
     error = (F.when(~F.col("has_date_column"), F.lit("missing_date_column"))
@@ -311,7 +311,7 @@ def lake_partition_spread(lake_objects: DataFrame) -> DataFrame:
                .select("key", "content", _key_dataset(F.col("key")).alias("_dataset"))
                .where(F.col("_dataset").isNotNull()))
     headers = B.HeaderCatalog.of(lake_objects.sparkSession,
-                                 B.header_line(B.body_lines(F.col("content"))), objects)
+                                 B.leading_header_line(F.col("content")), objects)
     ranges = body_date_range(objects, "content", "_dataset", headers, ["key"])
     partition = _key_partition_date(F.col("key"))
     return ranges.select(

@@ -38,6 +38,15 @@ def header_line(lines: Column) -> Column:
     return F.try_element_at(lines, F.lit(1))
 
 
+# Bytes read from the start of a body to find its header line.
+HEADER_PREFIX_BYTES = 1 << 16
+
+
+def leading_header_line(content: Column) -> Column:
+    """The header line from only the first bytes of a body (no full decode)."""
+    return header_line(body_lines(F.substring(content, 1, HEADER_PREFIX_BYTES)))
+
+
 def data_lines(lines: Column) -> Column:
     return F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
 
