@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackwell.operators import ingest, loads
 from trackwell.plans.loads import LandingErrors, State, run_direct_load, run_landing
+from trackwell.sources.drop_folder import read_drop_folder
 from trackwell.sources.lake import LakeStore
 from trackwell.sources.warehouse import Warehouse
 
@@ -102,3 +103,17 @@ def test_direct_load_is_idempotent(spark, tmp_path):
     assert again.count() == 0
     with pytest.raises(FileExistsError):
         run_direct_load(spark, drop, State(state.warehouse), mode="fail", use_manifest=False)
+
+
+def test_drop_folder_reader(spark, tmp_path):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    (folder / "daily_activity_1.csv").write_bytes(b"a,b\n1,2\n")
+    (folder / "notes.CSV").write_bytes(b"x\n")
+    files = {r.file_name: r for r in read_drop_folder(spark, str(folder)).collect()}
+    assert set(files) == {"daily_activity_1.csv"}
+    assert bytes(files["daily_activity_1.csv"].content) == b"a,b\n1,2\n"
+    assert ingest.file_catalog(read_drop_folder(spark, str(folder))).first().checksum == \
+        "492d5ea496056f1a6a6592241032fab764c321596317930b4fa0e1e8bc3b7470"
+    with pytest.raises(FileNotFoundError):
+        read_drop_folder(spark, str(tmp_path / "missing"))

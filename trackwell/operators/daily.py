@@ -79,8 +79,11 @@ def sleep_only_days(staged_activity: DataFrame, staged_sleep: DataFrame) -> Data
               .groupBy("user_id", "sleep_date")
               .agg(F.count(F.lit(1)).alias("sleep_rows"),
                    F.sum("total_minutes_asleep").alias("total_minutes_asleep")))
+    # Distinct keys combine map-side first, so a user-day repeated many times
+    # (a shared account) reaches the anti-join as one row.
     active_days = (staged_activity
                    .where(F.col("user_id").isNotNull() & F.col("activity_date").isNotNull())
-                   .select("user_id", F.col("activity_date").alias("sleep_date")))
+                   .select("user_id", F.col("activity_date").alias("sleep_date"))
+                   .distinct())
     return nights.join(active_days, ["user_id", "sleep_date"], "left_anti").select(
         "user_id", "sleep_date", "sleep_rows", "total_minutes_asleep")

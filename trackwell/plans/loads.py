@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwell.operators import ingest, loads, manifests
+from trackwell.operators.joins import broadcast_if_small
 from trackwell.session import checkpointed
 from trackwell.sources.lake import LakeStore
 from trackwell.sources.warehouse import Warehouse
@@ -124,7 +125,7 @@ def run_landing(spark: SparkSession, drop_files: DataFrame, lake: LakeStore, sta
     plan = _frozen(spark, ingest.landing_plan(drop_files, manifest, lake.objects()))
     uploads = (plan.where(F.col("action") == "upload")
                .groupBy("lake_key").agg(F.max("file_name").alias("file_name")))
-    bodies = (drop_files.select("file_name", "content").join(uploads, "file_name")
+    bodies = (drop_files.select("file_name", "content").join(broadcast_if_small(uploads), "file_name")
               .select(F.col("lake_key").alias("key"), "content"))
     lake.write(bodies)
     records = manifests.upload_records(plan, drop_files, _now())

@@ -29,9 +29,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it yields fewer splits than there are cores.
 
-    Raw exports are CPU-heavy to parse. A large table already has many more
-    splits than cores and is returned unchanged (no shuffle); a small one held
-    in a single row group would otherwise be parsed by one task.
+    Raw exports and file bodies are CPU-heavy to parse. A large table already
+    has many more splits than cores and is returned unchanged (no shuffle); a
+    small one held in a single row group would otherwise be parsed by one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -56,10 +56,10 @@ class Tables:
         return spread(self.read(SLEEP_EXPORT))
 
     def drop_files(self) -> DataFrame:
-        return self.read(DROP_FILES)
+        return spread(self.read(DROP_FILES))
 
     def lake_objects(self) -> DataFrame:
-        return self.read(LAKE_OBJECTS)
+        return spread(self.read(LAKE_OBJECTS))
 
     def ingest_manifest(self) -> DataFrame:
         return self.read(INGEST_MANIFEST)
