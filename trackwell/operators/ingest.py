@@ -124,7 +124,8 @@ def lake_keys(drop_files: DataFrame) -> DataFrame:
 
 # -- lake change detection ------------------------------------------------------------
 
-def _key_state(plan: DataFrame, upload_manifest: DataFrame, lake_objects: DataFrame) -> DataFrame:
+def _key_state(plan: DataFrame, upload_manifest: DataFrame, lake_objects: DataFrame,
+               drop_files: DataFrame) -> DataFrame:
     """Add, per file, the manifest's checksum at its key and the stored object's SHA-256.
 
     Lake objects are hashed only where a candidate file targets their key: the
@@ -135,7 +136,9 @@ def _key_state(plan: DataFrame, upload_manifest: DataFrame, lake_objects: DataFr
     recorded = (upload_manifest.groupBy(F.col("s3_key").alias("lake_key"))
                 .agg(F.max("checksum").alias("_m_checksum")))
     targets = plan.where(F.col("error").isNull()).select(F.col("lake_key").alias("key")).distinct()
-    stored = (lake_objects.join(broadcast_if_small(targets), "key", "left_semi")
+    # One key per dropped file at most: the file listing's row count bounds it.
+    stored = (lake_objects.join(broadcast_if_small(targets, bound=drop_files.select("path")),
+                                "key", "left_semi")
               .select(F.col("key").alias("lake_key"),
                       F.lower(F.sha2(F.col("content"), 256)).alias("_o_checksum")))
     return plan.join(recorded, "lake_key", "left").join(stored, "lake_key", "left")
@@ -158,7 +161,7 @@ def upload_plan(drop_files: DataFrame, upload_manifest: DataFrame,
     """
     keys = keys if keys is not None else lake_keys(drop_files)
     catalog = file_catalog(drop_files).select("file_name", "checksum")
-    plan = _key_state(keys.join(catalog, "file_name"), upload_manifest, lake_objects)
+    plan = _key_state(keys.join(catalog, "file_name"), upload_manifest, lake_objects, drop_files)
     action = F.when(F.col("error").isNull(),
                     _judge(F.col("checksum"), F.col("_m_checksum"), F.col("_o_checksum")))
     return plan.select("file_name", "lake_key", "checksum", action.alias("action"), "error")
@@ -176,7 +179,7 @@ def landing_plan(drop_files: DataFrame, upload_manifest: DataFrame,
     """
     keys = keys if keys is not None else lake_keys(drop_files)
     catalog = file_catalog(drop_files).select("file_name", "checksum")
-    plan = _key_state(keys.join(catalog, "file_name"), upload_manifest, lake_objects)
+    plan = _key_state(keys.join(catalog, "file_name"), upload_manifest, lake_objects, drop_files)
     errors = plan.where(F.col("error").isNotNull()).select(
         "file_name", "lake_key", "checksum", F.lit(None).cast("string").alias("action"), "error")
     per_key = (plan.where(F.col("error").isNull())

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
     Counting first proves the bound; the caller should pass a narrow frame
-    (a few key columns), so the bound also bounds its bytes.
+    (a few key columns), so the bound also bounds its bytes. ``bound`` is an
+    optional cheaper frame with at least as many rows as ``df`` (for example
+    the file listing that candidate keys come from), counted instead.
     """
-    rows = df.limit(max_rows + 1).count()
+    rows = (bound if bound is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df

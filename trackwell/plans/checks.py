@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackwell.operators import audit, quality, runs
 from trackwell.plans import build
 from trackwell.plans.marts import models_for
+from trackwell.plans.tracking import RunTracker, StepFailed
 from trackwell.session import new_run_folder
 from trackwell.sources.tables import Tables
 from trackwell.sources.warehouse import Warehouse
@@ -69,10 +70,22 @@ def check_scoped_deviation_pct(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build every relation from the raw tables into a fresh warehouse folder."""
+    """Build every relation from the raw tables into a fresh warehouse folder.
+
+    The build is a tracked run whose ``build_models`` step records its status
+    and duration in the warehouse's event table.
+    """
     tables = Tables(spark, tables_dir)
     warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
-    return build.build_models(spark, tables.activity(), tables.sleep(), warehouse)
+    tracker = RunTracker(spark, warehouse)
+    tracker.start()
+    try:
+        counts = build.build_models(spark, tables.activity(), tables.sleep(), warehouse, tracker)
+    except StepFailed as failed:
+        tracker.finish(str(failed))
+        raise
+    tracker.finish()
+    return counts
 
 
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

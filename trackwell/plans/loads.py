@@ -16,6 +16,7 @@ example the raw tables and manifests as they were before the first run).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from trackwell.session import checkpointed
 from trackwell.sources.lake import LakeStore
 from trackwell.sources.warehouse import Warehouse
 
+LOG = logging.getLogger(__name__)
 INGEST_MANIFEST = "ingest_manifest"
 UPLOAD_MANIFEST = "upload_manifest"
 
@@ -130,6 +132,9 @@ def run_landing(spark: SparkSession, drop_files: DataFrame, lake: LakeStore, sta
     lake.write(bodies)
     records = manifests.upload_records(plan, drop_files, _now())
     state.warehouse.write(manifests.upsert_upload_manifest(manifest, records), UPLOAD_MANIFEST)
+    counts = plan.agg(F.count_if(F.col("action") == "upload").alias("uploaded"),
+                      F.count(F.lit(1)).alias("candidates")).first()
+    LOG.info("landed %d of %d candidate files", counts.uploaded, counts.candidates)
     errors = [f"{r.file_name}: {r.error}" for r in
               plan.where(F.col("error").isNotNull()).orderBy("file_name").collect()]
     if errors and raise_on_error:

@@ -22,6 +22,9 @@ from trackwell.sources.tables import Tables
 from trackwell.sources.warehouse import Warehouse
 
 
+PENDING_REPORT = "pending_report"
+
+
 def _state(spark: SparkSession, tables: Tables) -> State:
     warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
     return State(warehouse, {
@@ -153,6 +156,7 @@ def scheduled_lake_chain(spark: SparkSession, drop_files: DataFrame, lake: LakeS
     report = _with_retry(lambda: manifests.pending_report(
         keys, ingest.upload_plan(drop_files, upload_manifest, lake.objects(), keys), None)
         .transform(checkpointed))
+    state.warehouse.write(report, PENDING_REPORT)
     try:
         _with_retry(lambda: run_landing(spark, drop_files, lake, state))
     except LandingErrors:

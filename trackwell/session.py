@@ -2,8 +2,9 @@
 
 Every job in this library is a plain DataFrame plan, so the only settings that
 matter are the ones that keep results exact and plans adaptive: ANSI casts, a
-UTC session zone and adaptive query execution (runtime broadcast choice,
-partition coalescing and skew-join splitting).
+UTC session zone, adaptive query execution (runtime broadcast choice,
+partition coalescing and skew-join splitting), and a RocksDB state store for
+streaming aggregations.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (one entry per user-day or date) lives off-heap and spills.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

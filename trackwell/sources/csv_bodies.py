@@ -73,8 +73,15 @@ def fields(line: Column, width: int) -> Column:
 
 
 def field_at(line: Column, position: Column, width: int) -> Column:
-    """Field at 1-based ``position``, NULL when the position is 0 (column absent)."""
-    return F.when(position > 0, F.element_at(fields(line, width), position))
+    """Field at 1-based ``position``, NULL when the position is 0 (column absent).
+
+    A line without a quote character is split on commas directly; only quoted
+    lines go through the CSV parser.
+    """
+    plain = F.try_element_at(F.split(line, ","), position)
+    plain = F.when(plain != "", plain)
+    parsed = F.element_at(fields(line, width), position)
+    return F.when(position > 0, F.when(F.instr(line, '"') == 0, plain).otherwise(parsed))
 
 
 class HeaderCatalog:
