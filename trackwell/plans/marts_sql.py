@@ -200,6 +200,9 @@ FROM framed"""
 ACTIVITY_VOLUME_ANOMALY_SQL = f"WITH {_BASE}, {_volume('stg', 'activity_date')}"
 SLEEP_VOLUME_ANOMALY_SQL = f"WITH {_BASE}, {_volume('slp', 'sleep_date')}"
 
+ACTIVITY_ROW_COUNTS_SQL = (f"WITH {_BASE} SELECT activity_date AS metric_date, "
+                           f"CAST(count(*) AS BIGINT) AS row_count FROM stg GROUP BY activity_date")
+
 SLEEP_ONLY_DAYS_SQL = f"""WITH {_BASE}
 SELECT s.user_id, s.sleep_date, CAST(count(*) AS BIGINT) AS sleep_rows,
        CAST(sum(s.total_minutes_asleep) AS BIGINT) AS total_minutes_asleep
