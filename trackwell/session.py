@@ -9,6 +9,7 @@ streaming aggregations.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,11 +54,15 @@ def apply_settings(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
-    Read from the session's ``spark.checkpoint.dir``; the cluster names it.
+    Read from the session's ``spark.checkpoint.dir``; the cluster names it. A
+    session running in local mode without one gets a scratch folder, since
+    its executors share the driver's disk; on a cluster it is an error.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trackwell-"))
+        folder = context.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write intermediate tables "
