@@ -40,3 +40,32 @@ def test_run_status_stream_matches_history(spark, sf0001, tmp_path):
     S.await_all([S.start_run_status(events, out, str(tmp_path / "ck"))])
     batch = runs.run_history(spark.read.parquet(table_path(sf0001, "run_events")))
     assert _multiset(S.run_status_table(spark, out)) == _multiset(batch)
+
+
+def test_drop_folder_stream_lands_new_files(spark, tmp_path):
+    from trackwell.plans.loads import State
+    from trackwell.plans.streams import start_drop_landing
+    from trackwell.sources.drop_folder import read_drop_folder_stream
+    from trackwell.sources.lake import LakeStore
+    from trackwell.sources.warehouse import Warehouse
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    header = b"Id,ActivityDate,TotalSteps\n"
+    (drop / "daily_activity_1.csv").write_bytes(header + b"1,1/5/2026,10\n")  # made up
+    lake = LakeStore(spark, str(tmp_path / "lake"))
+    state = State(Warehouse(spark, str(tmp_path / "wh")))
+
+    def run():
+        S.await_all([start_drop_landing(spark, read_drop_folder_stream(spark, str(drop)), lake,
+                                        state, str(tmp_path / "plans"), str(tmp_path / "ck"))])
+
+    run()
+    (drop / "daily_activity_2.csv").write_bytes(header + b"2,1/6/2026,20\n")
+    run()
+    plans = {(r.batch_id, r.file_name): r.action
+             for r in spark.read.parquet(str(tmp_path / "plans")).collect()}
+    assert sorted(plans.values()) == ["upload", "upload"]
+    assert {r.key for r in lake.objects().collect()} == {
+        "raw/activity/date=2026-01-05/daily_activity_1.csv",
+        "raw/activity/date=2026-01-06/daily_activity_2.csv"}

@@ -48,15 +48,14 @@ def streaming_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.run_status_table(spark, f"{base}/out")
 
 
-def streaming_drop_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land drop-folder files as they arrive; returns every landing plan carried out."""
-    tables = Tables(spark, tables_dir)
-    base = new_run_folder(spark, "stream")
-    lake = LakeStore(spark, f"{base}/lake", base=tables.lake_objects())
-    state = State(Warehouse(spark, f"{base}/warehouse"),
-                  {"upload_manifest": tables.upload_manifest()})
-    plans = f"{base}/plans"
-
+def start_drop_landing(spark: SparkSession, drops: DataFrame, lake: LakeStore, state: State,
+                       plans: str, checkpoint: str, available_now: bool = True):
+    """Land each micro-batch of dropped files; every batch's plan is kept under ``plans``.
+
+    ``drops`` is a stream of file rows, such as ``read_drop_folder_stream``.
+    A replayed batch lands the same files again, which the plan turns into
+    ``skip`` or ``sync_manifest``, and rewrites the same plan folder.
+    """
     def land(batch: DataFrame, batch_id: int) -> None:
         try:
             plan = run_landing(spark, batch, lake, state)
@@ -65,9 +64,20 @@ def streaming_drop_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
         plan.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
             .parquet(f"{plans}/batch_id={batch_id}")
 
+    writer = drops.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def streaming_drop_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land drop-folder files as they arrive; returns every landing plan carried out."""
+    tables = Tables(spark, tables_dir)
+    base = new_run_folder(spark, "stream")
+    lake = LakeStore(spark, f"{base}/lake", base=tables.lake_objects())
+    state = State(Warehouse(spark, f"{base}/warehouse"),
+                  {"upload_manifest": tables.upload_manifest()})
     drops = S.read_stream(spark, table_path(tables_dir, DROP_FILES))
-    query = (drops.writeStream.foreachBatch(land)
-             .option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(availableNow=True).start())
-    S.await_all([query])
-    return spark.read.parquet(plans).select("batch_id", "file_name", "lake_key", "action", "error")
+    S.await_all([start_drop_landing(spark, drops, lake, state, f"{base}/plans",
+                                    f"{base}/checkpoint")])
+    return spark.read.parquet(f"{base}/plans").select("batch_id", "file_name", "lake_key",
+                                                       "action", "error")
