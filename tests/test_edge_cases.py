@@ -216,3 +216,19 @@ def test_batch_fingerprint_example(spark):
     row = ingest.batch_fingerprint(objects).collect()[0]
     assert (row.source_filename, row.row_count) == ("s3_bulk::sleep", 5)
     assert row.checksum == "20fe441df2654c77aac20a7942d65d4248dbc9db43efe476de69f6e89ccddf34"
+
+
+def test_refined_quantiles_with_heavy_ties_and_one_large_group(spark):
+    rng = np.random.default_rng(11)
+    big = rng.integers(0, 40, size=30000).astype(float)  # many ties
+    wide = rng.normal(size=12000)
+    rows = [("big", float(v)) for v in big] + [("wide", float(v)) for v in wide] + \
+        [("tiny", 3.0), ("tiny", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.01, 0.25, 0.5, 0.75, 0.999]
+    got = exact_quantiles(df, ["g"], "v", qs, [f"q{i}" for i in range(len(qs))],
+                          accuracy=1000, small_group_rows=1000, check_sizes=False)
+    data = {"big": big, "wide": wide, "tiny": np.array([3.0, 1.0])}
+    for row in got.collect():
+        want = np.percentile(data[row.g], [q * 100 for q in qs], method="linear")
+        assert np.allclose([row[f"q{i}"] for i in range(len(qs))], want, rtol=1e-12), row.g

@@ -86,19 +86,23 @@ def run_direct_load(spark: SparkSession, drop_files: DataFrame, state: State,
         raise LoadError("no usable table name for: " + ", ".join(sorted(r[0] for r in bad)))
     manifest = state.get(INGEST_MANIFEST)
     pending = _frozen(spark, ingest.pending_loads(drop_files, manifest, use_manifest))
-    tables = sorted({r[0] for r in pending.select("direct_table").collect()})
+    names_by_table: dict[str, list[str]] = {}
+    for row in pending.select("direct_table", "file_name").collect():
+        names_by_table.setdefault(row.direct_table, []).append(row.file_name)
+    tables = sorted(names_by_table)
     for table in tables:
         existing = state.get(table)
         if mode == "fail" and existing is not None:
             raise FileExistsError(f"table {table} already exists")
         if mode == "append" and existing is not None and state.warehouse.exists(table):
-            files = drop_files.join(pending.where(F.col("direct_table") == table)
-                                    .select("file_name"), "file_name", "left_semi")
+            files = drop_files.where(F.col("file_name").isin(names_by_table[table]))
             rows = loads.file_records(files, "file_name", loads._preferred(table))
-            state.warehouse.append(rows.select(*existing.columns), table)
+            aligned = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c)
+                       for c in existing.columns]
+            state.warehouse.append(rows.select(*aligned), table)
             continue
         contents = loads.direct_load_table(drop_files, manifest, table, existing, mode,
-                                           use_manifest, last_file_wins)
+                                           use_manifest, last_file_wins, names_by_table[table])
         state.warehouse.write(contents, table)
     if tables:
         old = manifest if manifest is not None else spark.createDataFrame(
