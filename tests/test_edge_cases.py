@@ -232,3 +232,22 @@ def test_refined_quantiles_with_heavy_ties_and_one_large_group(spark):
     for row in got.collect():
         want = np.percentile(data[row.g], [q * 100 for q in qs], method="linear")
         assert np.allclose([row[f"q{i}"] for i in range(len(qs))], want, rtol=1e-12), row.g
+
+
+def test_quantile_tiers_with_a_finer_sketch_for_the_largest_groups(spark, monkeypatch):
+    from trackwell.operators import quantiles as quantiles_module
+
+    monkeypatch.setattr(quantiles_module, "TARGET_BAND_ROWS", 1000)
+    rng = np.random.default_rng(5)
+    data = {"mid": rng.integers(0, 1000, size=150).astype(float),
+            "huge": rng.normal(size=30000), "small": np.array([1.0, 2.0, 4.0])}
+    rows = [(g, float(v)) for g, vs in data.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.25, 0.5, 0.75]
+    got = exact_quantiles(df, ["g"], "v", qs, ["a", "b", "c"], accuracy=100,
+                          small_group_rows=100, check_sizes=True)
+    result = {r.g: (r.a, r.b, r.c) for r in got.collect()}
+    assert set(result) == set(data)
+    for g, values in data.items():
+        want = np.percentile(values, [25, 50, 75], method="linear")
+        assert np.allclose(result[g], want, rtol=1e-12), g

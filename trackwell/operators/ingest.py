@@ -19,9 +19,7 @@ from trackwell.sources import csv_bodies as B
 
 LAKE_FOLDERS = {"daily_activity": "activity", "sleep": "sleep"}
 DATE_COLUMNS = {"daily_activity": "ActivityDate", "sleep": "SleepDay"}
-LAKE_KEY_PATTERN = r"^raw/(activity|sleep)/date=(\d{4}-\d{2}-\d{2})/"
 BULK_PREFIX = "s3_bulk::"
-PROCESSED_ACTION = ("upload", "sync_manifest", "skip")
 
 
 # -- catalog and routing -------------------------------------------------------
@@ -236,7 +234,7 @@ def pending_loads(drop_files: DataFrame, ingest_manifest: DataFrame | None,
 
 # -- lake inventory -------------------------------------------------------------------------
 
-def _csv_objects(lake_objects: DataFrame) -> DataFrame:
+def csv_objects(lake_objects: DataFrame) -> DataFrame:
     return lake_objects.where(F.lower(F.col("key")).endswith(".csv"))
 
 
@@ -256,7 +254,7 @@ def batch_fingerprint(lake_objects: DataFrame) -> DataFrame:
     The key list is metadata (one short string per object), gathered per
     dataset by one aggregation.
     """
-    objects = (_csv_objects(lake_objects)
+    objects = (csv_objects(lake_objects)
                .select(_key_dataset(F.col("key")).alias("dataset"), "key",
                        B.record_count(B.body_lines(F.col("content"))).alias("_rows"))
                .where(F.col("dataset").isNotNull()))
@@ -271,7 +269,7 @@ def batch_fingerprint(lake_objects: DataFrame) -> DataFrame:
 
 def lake_object_rows(lake_objects: DataFrame) -> DataFrame:
     """Per CSV lake object: dataset folder, partition date, header names and record count."""
-    objects = _csv_objects(lake_objects)
+    objects = csv_objects(lake_objects)
     lines = B.body_lines(F.col("content"))
     staged = objects.select("key", lines.alias("_lines"))
     staged = staged.select("key", B.header_line(F.col("_lines")).alias("_hl"),
@@ -287,7 +285,7 @@ def lake_object_rows(lake_objects: DataFrame) -> DataFrame:
 
 def stale_lake_objects(lake_objects: DataFrame) -> DataFrame:
     """Objects whose dataset and file name recur under another date folder."""
-    objects = _csv_objects(lake_objects).select(
+    objects = csv_objects(lake_objects).select(
         "key", F.split(F.col("key"), "/").getItem(1).alias("dataset"),
         F.element_at(F.split(F.col("key"), "/"), -1).alias("file_name"),
         _key_partition_date(F.col("key")).alias("partition_date"))
@@ -310,7 +308,7 @@ def missing_lake_objects(upload_manifest: DataFrame, lake_objects: DataFrame) ->
 
 def lake_partition_spread(lake_objects: DataFrame) -> DataFrame:
     """Per lake object: its date folder against the days it really holds."""
-    objects = (_csv_objects(lake_objects)
+    objects = (csv_objects(lake_objects)
                .select("key", "content", _key_dataset(F.col("key")).alias("_dataset"))
                .where(F.col("_dataset").isNotNull()))
     headers = B.HeaderCatalog.of(lake_objects.sparkSession,

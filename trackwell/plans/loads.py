@@ -96,7 +96,7 @@ def run_direct_load(spark: SparkSession, drop_files: DataFrame, state: State,
             raise FileExistsError(f"table {table} already exists")
         if mode == "append" and existing is not None and state.warehouse.exists(table):
             files = drop_files.where(F.col("file_name").isin(names_by_table[table]))
-            rows = loads.file_records(files, "file_name", loads._preferred(table))
+            rows = loads.file_records(files, "file_name", loads.preferred_columns(table))
             aligned = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c)
                        for c in existing.columns]
             state.warehouse.append(rows.select(*aligned), table)
