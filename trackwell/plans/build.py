@@ -2,12 +2,15 @@
 
 ``build_models`` writes every relation in dependency order and makes each
 later model read the tables already written, so every stage scans Parquet
-instead of recomputing its inputs, and lineage stays short. Marts are
-replaced in full, so a rebuild is idempotent.
+instead of recomputing its inputs, and lineage stays short. Relations of one
+dependency level are independent and are written by concurrent Spark jobs.
+Marts are replaced in full, so a rebuild is idempotent.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,19 +24,36 @@ ROW_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), Fal
                                  T.StructField("row_count", T.LongType(), False)])
 
 
+# Relations by dependency level: each level reads only tables of earlier levels.
+BUILD_LEVELS = [
+    ["stg_daily_activity", "stg_sleep", "activity_bad_rows", "sleep_bad_rows"],
+    ["user_daily_activity", "daily_user_summary", "mart_data_volume_anomaly"],
+    ["mart_daily_health_metrics", "user_baseline_activity"],
+    ["user_activity_deviation"],
+]
+BUILD_THREADS = 4
+
+
 def _build(spark: SparkSession, activity_raw: DataFrame, sleep_raw: DataFrame,
-           warehouse: Warehouse) -> DataFrame:
+           warehouse: Warehouse, threads: int = BUILD_THREADS) -> DataFrame:
     published: dict[str, DataFrame] = {}
-    counts = []
-    for name, _ in RELATIONS + QUARANTINE_RELATIONS:
-        models = PublishedModels(activity_raw, sleep_raw, published)
+    counts: dict[str, int] = {}
+
+    def write(models: PublishedModels, name: str) -> tuple[str, DataFrame, int]:
         warehouse.write(models.relation(name), name)
-        published[name] = warehouse.read(name)
-        if name in dict(RELATIONS):
-            counts.append((name, published[name].count()))
+        table = warehouse.read(name)
+        return name, table, table.count()
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for level in BUILD_LEVELS:
+            models = PublishedModels(activity_raw, sleep_raw, dict(published))
+            for name, table, rows in pool.map(lambda n: write(models, n), level):
+                published[name] = table
+                counts[name] = rows
     for name in ("stg_daily_activity", "stg_sleep"):
         published[name].createOrReplaceTempView(name)
-    return spark.createDataFrame(counts, ROW_COUNT_SCHEMA)
+    return spark.createDataFrame([(name, counts[name]) for name, _ in RELATIONS],
+                                 ROW_COUNT_SCHEMA)
 
 
 def build_models(spark: SparkSession, activity_raw: DataFrame, sleep_raw: DataFrame,
