@@ -15,6 +15,7 @@ CASES = [
     (operations.lake_reload, operations_sql.LAKE_RELOAD_SQL),
     (operations.lake_landing, operations_sql.LAKE_LANDING_SQL),
     (operations.landing_rerun, operations_sql.LANDING_RERUN_SQL),
+    (operations.scheduled_lake_run, operations_sql.SCHEDULED_LAKE_RUN_SQL),
     (streams.streaming_activity_staging, marts_sql.STG_DAILY_ACTIVITY_SQL),
     (streams.streaming_daily_summary, marts_sql.DAILY_USER_SUMMARY_SQL),
     (streams.streaming_run_status, checks_sql.RUN_HISTORY_SQL),

@@ -8,17 +8,20 @@ field is quoted.
 
 from __future__ import annotations
 
+from trackwell.plans import checks_sql
 from trackwell.plans import ingest_sql as I
 
 _ACTIVITY_COLUMNS = ["Id", "ActivityDate", "TotalSteps", "TotalDistance", "VeryActiveMinutes",
                      "FairlyActiveMinutes", "LightlyActiveMinutes", "SedentaryMinutes", "Calories"]
+_SLEEP_COLUMNS = ["Id", "SleepDay", "TotalSleepRecords", "TotalMinutesAsleep", "TotalTimeInBed"]
 
 
-def _records(source: str, name_col: str, with_source: bool) -> str:
+def _records(source: str, name_col: str, with_source: bool,
+             columns: list[str] = _ACTIVITY_COLUMNS) -> str:
     """Records of the bodies in ``source``, aligned by header name."""
     cols = ", ".join(
         f"NULLIF(string_split(line, ',')[list_position(header, '{c}')], '') AS {c}"
-        for c in _ACTIVITY_COLUMNS)
+        for c in columns)
     source_col = f", {name_col} AS source_file" if with_source else ""
     return f"""SELECT {cols}{source_col}
 FROM (SELECT {name_col}, string_split(lines[1], ',') AS header, unnest(lines[2:]) AS line
@@ -106,3 +109,28 @@ SELECT file_name, lake_key,
             ELSE 'skip' END AS action,
        error
 FROM keys"""
+
+# The lake after landing: stored objects, with each uploaded key holding the body
+# of its last uploaded file by name.
+_LAKE_AFTER = """lake_after AS (
+  SELECT key, content FROM lake_objects
+  WHERE key NOT IN (SELECT lake_key FROM landed WHERE action = 'upload')
+  UNION ALL
+  SELECT l.lake_key AS key, c.content
+  FROM (SELECT lake_key, max(file_name) AS file_name FROM landed
+        WHERE action = 'upload' GROUP BY lake_key) l
+  JOIN catalog c USING (file_name))"""
+
+_RELOADED = f"""activity_export AS ({_records(
+    "(SELECT key, content FROM lake_after "
+    "WHERE starts_with(key, 'raw/activity/') AND suffix(lower(key), '.csv'))", "key", False)}),
+sleep_export AS ({_records(
+    "(SELECT key, content FROM lake_after "
+    "WHERE starts_with(key, 'raw/sleep/') AND suffix(lower(key), '.csv'))", "key", False,
+    _SLEEP_COLUMNS)})"""
+
+# Landing, a full reload from the lake it left, the model build, then the 35
+# checks: the reloaded tables shadow the raw tables of the same names.
+SCHEDULED_LAKE_RUN_SQL = (
+    f"WITH {I._CATALOG}, {I._ROUTING}, {I._KEYS}, {_ORDERED}, {_LAKE_AFTER}, {_RELOADED}, "
+    + checks_sql.QUALITY_SUITE_SQL.strip()[len("WITH "):])
