@@ -100,10 +100,15 @@ def rounded_decimal(col: Column, precision: int = 10, scale: int = 2) -> Reading
     return Reading(is_missing(col), parsed)
 
 
+def _from_year_one(date: Column) -> Column:
+    """The date, or NULL before year 1 (year 0000 parses in Spark but is not a calendar year)."""
+    return F.when(F.year(date) >= 1, date)
+
+
 def mdy_date(col: Column, trim: bool = True) -> Reading:
     """A real calendar date written month/day/four-digit year."""
     t = _present(col) if trim else F.when(~is_missing(col), col)
-    parsed = F.when(t.rlike(MDY_TEXT), F.try_to_date(t, MDY_PATTERN))
+    parsed = F.when(t.rlike(MDY_TEXT), _from_year_one(F.try_to_date(t, MDY_PATTERN)))
     return Reading(is_missing(col), parsed)
 
 
@@ -114,16 +119,16 @@ def mdy_clock_date(col: Column, trim: bool = True) -> Reading:
     """
     t = _present(col) if trim else F.when(~is_missing(col), col)
     stamp = F.try_to_timestamp(F.upper(t), F.lit(MDY_CLOCK_PATTERN))
-    parsed = F.when(t.rlike(MDY_CLOCK_TEXT), F.to_date(stamp))
+    parsed = F.when(t.rlike(MDY_CLOCK_TEXT), _from_year_one(F.to_date(stamp)))
     return Reading(is_missing(col), parsed)
 
 
 def lenient_mdy_date(col: Column) -> Column:
     """Date of untrimmed ``M/d/yyyy`` text, NULL when it does not parse."""
-    return F.when(col.rlike(MDY_TEXT), F.try_to_date(col, MDY_PATTERN))
+    return F.when(col.rlike(MDY_TEXT), _from_year_one(F.try_to_date(col, MDY_PATTERN)))
 
 
 def lenient_mdy_clock_date(col: Column) -> Column:
     """Date of untrimmed ``M/d/yyyy h:mm:ss a`` text, NULL when it does not parse."""
     stamp = F.try_to_timestamp(F.upper(col), F.lit(MDY_CLOCK_PATTERN))
-    return F.when(col.rlike(MDY_CLOCK_TEXT), F.to_date(stamp))
+    return F.when(col.rlike(MDY_CLOCK_TEXT), _from_year_one(F.to_date(stamp)))

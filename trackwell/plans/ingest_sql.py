@@ -10,9 +10,11 @@ from __future__ import annotations
 _LINES = "list_filter(string_split_regex(decode(content), '\\r?\\n'), lambda x: x <> '')"
 
 _MDY = ("(CASE WHEN regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        "AND NOT starts_with(split_part({v}, '/', 3), '0000') "
         "THEN CAST(try_strptime({v}, '%m/%d/%Y') AS DATE) END)")
 _MDY_CLOCK = ("(CASE WHEN regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} "
               "[0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}} [AaPp][Mm]') "
+              "AND NOT starts_with(split_part({v}, '/', 3), '0000') "
               "THEN CAST(try_strptime(upper({v}), '%m/%d/%Y %I:%M:%S %p') AS DATE) END)")
 
 

@@ -45,6 +45,7 @@ def _dec2(c: str) -> str:
 def _mdy(c: str) -> str:
     p = _present(c)
     return (f"(CASE WHEN regexp_full_match({p}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"AND NOT starts_with(split_part({p}, '/', 3), '0000') "
             f"THEN CAST(try_strptime({p}, '%m/%d/%Y') AS DATE) END)")
 
 
@@ -52,6 +53,7 @@ def _mdy_clock(c: str) -> str:
     p = _present(c)
     return (f"(CASE WHEN regexp_full_match({p}, "
             f"'[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}} [AaPp][Mm]') "
+            f"AND NOT starts_with(split_part({p}, '/', 3), '0000') "
             f"THEN CAST(try_strptime(upper({p}), '%m/%d/%Y %I:%M:%S %p') AS DATE) END)")
 
 
