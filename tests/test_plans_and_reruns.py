@@ -138,3 +138,18 @@ def test_pending_loads_ignores_status_and_counts_records(spark):
     assert pending == {"sleep_x.csv": 2, "sleep_y.csv": 0}
     everything = ingest.pending_loads(drop, manifest, use_manifest=False)
     assert everything.select(F.count("*")).first()[0] == 2
+
+
+def test_marts_ignore_row_order_and_partitioning(spark, sf0001):
+    from trackwell.plans.models import Models
+
+    activity = spark.read.parquet(f"{sf0001}/activity_export.parquet")
+    sleep = spark.read.parquet(f"{sf0001}/sleep_export.parquet")
+    shuffled = Models(activity.repartition(5).orderBy(F.rand(3)),
+                      sleep.repartition(3, "Id").orderBy(F.rand(4)))
+    original = Models(activity, sleep)
+    for name in ("daily_user_summary", "daily_health_metrics", "user_baseline_activity",
+                 "user_activity_deviation", "activity_volume_anomaly"):
+        a = sorted(map(repr, getattr(original, name).collect()))
+        b = sorted(map(repr, getattr(shuffled, name).collect()))
+        assert a == b, name

@@ -142,7 +142,7 @@ def _key_state(plan: DataFrame, upload_manifest: DataFrame, lake_objects: DataFr
     return plan.join(recorded, "lake_key", "left").join(stored, "lake_key", "left")
 
 
-def _judge(checksum: Column, manifest_checksum: Column, object_checksum: Column) -> Column:
+def _decide(checksum: Column, manifest_checksum: Column, object_checksum: Column) -> Column:
     return (F.when(manifest_checksum == checksum, F.lit("skip"))
             .when(object_checksum == F.lower(checksum), F.lit("sync_manifest"))
             .otherwise(F.lit("upload")))
@@ -154,20 +154,20 @@ def upload_plan(drop_files: DataFrame, upload_manifest: DataFrame,
 
     Skip when the upload manifest has the key with the file's checksum; else
     record only when the lake object at the key has the same SHA-256 (case
-    ignored); else upload. Each file is judged alone against the current lake
+    ignored); else upload. Each file is decided alone against the current lake
     and manifest, even when several files share a key.
     """
     keys = keys if keys is not None else lake_keys(drop_files)
     catalog = file_catalog(drop_files).select("file_name", "checksum")
     plan = _key_state(keys.join(catalog, "file_name"), upload_manifest, lake_objects, drop_files)
     action = F.when(F.col("error").isNull(),
-                    _judge(F.col("checksum"), F.col("_m_checksum"), F.col("_o_checksum")))
+                    _decide(F.col("checksum"), F.col("_m_checksum"), F.col("_o_checksum")))
     return plan.select("file_name", "lake_key", "checksum", action.alias("action"), "error")
 
 
 def landing_plan(drop_files: DataFrame, upload_manifest: DataFrame,
                  lake_objects: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """The plan a landing run carries out: files sharing a key are judged in name order.
+    """The plan a landing run carries out: files sharing a key are decided in name order.
 
     Landing applies files one after another, so a file sharing its key with
     an earlier name sees the manifest record and object that the earlier file
@@ -188,7 +188,7 @@ def landing_plan(drop_files: DataFrame, upload_manifest: DataFrame,
                     F.array().cast("array<struct<file_name:string,action:string>>").alias("done"))
 
     def step(acc, f):
-        action = _judge(f["checksum"], acc["m"], acc["o"])
+        action = _decide(f["checksum"], acc["m"], acc["o"])
         return F.struct(
             F.when(action == "skip", acc["m"]).otherwise(f["checksum"]).alias("m"),
             F.when(action == "upload", F.lower(f["checksum"])).otherwise(acc["o"]).alias("o"),
@@ -196,10 +196,10 @@ def landing_plan(drop_files: DataFrame, upload_manifest: DataFrame,
                                                    action.alias("action")))).alias("done"))
 
     folded = per_key.select("lake_key", F.inline(F.aggregate("_files", init, step)["done"]))
-    judged = (folded.join(catalog, "file_name")
+    decided = (folded.join(catalog, "file_name")
               .select("file_name", "lake_key", "checksum", "action",
                       F.lit(None).cast("string").alias("error")))
-    return judged.unionByName(errors)
+    return decided.unionByName(errors)
 
 
 def lake_key_collisions(drop_files: DataFrame, keys: DataFrame | None = None) -> DataFrame:

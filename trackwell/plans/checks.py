@@ -8,21 +8,34 @@ from pyspark.sql import functions as F
 from trackwell.operators import audit, quality, runs
 from trackwell.plans import build
 from trackwell.plans.marts import models_for
+from trackwell.plans.models import PublishedModels
 from trackwell.plans.tracking import RunTracker, StepFailed
-from trackwell.session import new_run_folder
+from trackwell.session import checkpointed, new_run_folder
 from trackwell.sources.tables import Tables
 from trackwell.sources.warehouse import Warehouse
 
 
+def staged_models_for(spark: SparkSession, tables_dir: str) -> PublishedModels:
+    """Models whose two staged tables are parsed once and checkpointed to the shared folder.
+
+    Checks that span several models would otherwise parse the raw exports once
+    per model.
+    """
+    raw = models_for(spark, tables_dir)
+    staged = {"stg_daily_activity": checkpointed(raw.stg_daily_activity),
+              "stg_sleep": checkpointed(raw.stg_sleep)}
+    return PublishedModels(raw.activity_raw, raw.sleep_raw, staged)
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = models_for(spark, tables_dir)
+    models = staged_models_for(spark, tables_dir)
     checks = [c for c in quality.DECLARED_CHECKS if c.kind == "not_null"]
     return (quality.run_checks(models.relation, checks)
             .select("model", "column_name", F.col("failures").alias("null_rows")))
 
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = models_for(spark, tables_dir)
+    models = staged_models_for(spark, tables_dir)
     parts = []
     for check in (c for c in quality.DECLARED_CHECKS if c.kind == "unique"):
         df = models.relation(check.model)
@@ -50,7 +63,7 @@ def check_sleep_efficiency_range(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def check_baseline_steps_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = models_for(spark, tables_dir)
+    models = staged_models_for(spark, tables_dir)
     parts = [quality.range_violations(models.relation(model), "baseline_steps", 1, None)
              .select(F.lit(model).alias("model"), "user_id", "baseline_steps")
              for model in ("user_baseline_activity", "user_activity_deviation")]

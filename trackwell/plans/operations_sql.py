@@ -67,7 +67,7 @@ LAKE_RELOAD_SQL = _records(
     "(SELECT key, content FROM lake_objects "
     "WHERE starts_with(key, 'raw/activity/') AND suffix(lower(key), '.csv'))", "key", False)
 
-# Files sharing a key are judged in name order. A file is skip when the manifest
+# Files sharing a key are decided in name order. A file is skip when the manifest
 # it meets holds its checksum: for the first file the stored manifest row, for
 # later ones the previous file's record (upload and sync record it, skip means it
 # was already there). The object it meets is the last earlier non-skip file's
