@@ -72,10 +72,10 @@ def _quarantined(raw: DataFrame, readings, raw_columns: list[str]) -> DataFrame:
         F.when(reading.malformed, F.lit(col)) for col, (_, reading) in readings.items()]))
     source = (F.col(SOURCE_FILE) if SOURCE_FILE in raw.columns
               else F.lit(None).cast("string"))
-    checked = raw.select(
-        F.struct(*[F.col(c) for c in raw_columns], source.alias(SOURCE_FILE),
-                 failing.alias("bad_columns")).alias("_row"))
-    return checked.select(_keep_where(F.col("_row"), F.size("_row.bad_columns") > 0))
+    checked = raw.select(*[F.col(c) for c in raw_columns], source.alias(SOURCE_FILE),
+                         failing.alias("bad_columns"))
+    row = F.struct(*[F.col(c) for c in raw_columns], F.col(SOURCE_FILE), F.col("bad_columns"))
+    return checked.select(_keep_where(row, F.size("bad_columns") > 0))
 
 
 def stage_activity(raw: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from trackwell.operators import quality
-from trackwell.plans.models import QUARANTINE_RELATIONS, RELATIONS, PublishedModels
+from trackwell.plans.models import RELATIONS, PublishedModels
 from trackwell.plans.tracking import RunTracker
 from trackwell.sources.warehouse import Warehouse
 
