@@ -64,8 +64,8 @@ def test_numeric_rules_match_decimal_reference(spark):
     rng = random.Random(2024)
     texts = list({_random_text(rng) for _ in range(3000)})
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    steps = V.rounded_integer(F.col("t"))
-    distance = V.rounded_decimal(F.col("t"), 10, 2)
+    steps = V.rounded_integer("t")
+    distance = V.rounded_decimal("t", 10, 2)
     rows = df.select("t", steps.missing.alias("m"), steps.parsed.alias("i"),
                      distance.parsed.alias("d")).collect()
     assert len(rows) == len(texts)
@@ -130,10 +130,10 @@ def test_date_rules_match_calendar_reference(spark):
         nights.add(rng.choice([f"{date} {clock} {rng.choice(['AM', 'PM', 'am', 'pM', 'XM'])}",
                                date, f"{date} {clock}"]))
     df = spark.createDataFrame([(d,) for d in days], "t string")
-    for r in df.select("t", V.mdy_date(F.col("t")).parsed.alias("p")).collect():
+    for r in df.select("t", V.mdy_date("t").parsed.alias("p")).collect():
         want = _expected_day(r.t)
         assert r.p == (None if want == "missing" else want), (r.t, r.p, want)
     df = spark.createDataFrame([(n,) for n in nights], "t string")
-    for r in df.select("t", V.mdy_clock_date(F.col("t")).parsed.alias("p")).collect():
+    for r in df.select("t", V.mdy_clock_date("t").parsed.alias("p")).collect():
         want = _expected_night(r.t)
         assert r.p == (None if want == "missing" else want), (r.t, r.p, want)

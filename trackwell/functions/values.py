@@ -9,7 +9,10 @@ column; every rule returns a pair of column expressions:
   not fit its type.
 
 A value is *malformed* when it is not missing and ``parsed`` is NULL. All rules
-are native column expressions, so they run inside whole-stage code generation.
+are native SQL expressions, so they run inside whole-stage code generation.
+Each staging rule is written as one SQL expression over a column name, which
+keeps building a plan for many columns cheap; the lenient rules used inside
+array functions take Column arguments.
 """
 
 from __future__ import annotations
@@ -39,88 +42,116 @@ MDY_CLOCK_PATTERN = "M/d/yyyy h:mm:ss a"
 _WORK_DECIMAL = "decimal(38,18)"
 
 
+def _literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly (unicode escapes)."""
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in text) + "'"
+
+
+_TOKENS_SQL = "(" + ", ".join(_literal(t) for t in MISSING_TOKENS) + ")"
+_WHITESPACE_SQL = _literal(WHITESPACE)
+
+
 @dataclass(frozen=True)
 class Reading:
     """Outcome of reading one raw value."""
 
     missing: Column
     parsed: Column
+    missing_sql: str = ""
+    parsed_sql: str = ""
 
     @property
     def malformed(self) -> Column:
+        if self.missing_sql and self.parsed_sql:
+            return F.expr(f"NOT ({self.missing_sql}) AND ({self.parsed_sql}) IS NULL")
         return ~self.missing & self.parsed.isNull()
 
 
-def trimmed(col: Column) -> Column:
-    return F.btrim(col, F.lit(WHITESPACE))
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
 
+def _trimmed_sql(column: str) -> str:
+    return f"btrim({_name(column)}, {_WHITESPACE_SQL})"
 
-def is_missing(col: Column) -> Column:
-    """NULL, or a missing-value token once trimmed."""
-    return col.isNull() | trimmed(col).isin(MISSING_TOKENS)
 
+def _missing_sql(column: str) -> str:
+    return f"({_name(column)} IS NULL OR {_trimmed_sql(column)} IN {_TOKENS_SQL})"
 
-def _present(col: Column) -> Column:
+
+def _present_sql(column: str) -> str:
     """The trimmed text, or NULL when the value is missing."""
-    t = trimmed(col)
-    return F.when(~t.isin(MISSING_TOKENS), t)
+    t = _trimmed_sql(column)
+    return f"(CASE WHEN {t} IN {_TOKENS_SQL} THEN NULL ELSE {t} END)"
+
+
+def _reading(column: str, parsed_sql: str) -> Reading:
+    missing_sql = _missing_sql(column)
+    return Reading(F.expr(missing_sql), F.expr(parsed_sql), missing_sql, parsed_sql)
+
+
+def _exact_sql(text: str) -> str:
+    return (f"(CASE WHEN {text} RLIKE {_literal(DECIMAL_TEXT)} "
+            f"THEN try_cast({text} AS {_WORK_DECIMAL}) END)")
+
 
+def trimmed(col: Column) -> Column:
+    return F.btrim(col, F.lit(WHITESPACE))
 
-def whole_number(col: Column, spark_type: str = "bigint") -> Reading:
+
+def whole_number(column: str, spark_type: str = "bigint") -> Reading:
     """Integer text only (an optional sign and digits).
 
     Spark's string-to-integer cast accepts exactly that shape (NULL otherwise,
     including on overflow), so it is the whole rule.
     """
-    t = _present(col)
-    return Reading(is_missing(col), t.try_cast(spark_type))
+    return _reading(column, f"try_cast({_present_sql(column)} AS {spark_type})")
 
 
-def rounded_integer(col: Column, spark_type: str = "int") -> Reading:
+def rounded_integer(column: str, spark_type: str = "int") -> Reading:
     """A decimal number rounded half to even, then fitted to ``spark_type``.
 
     ``12.0`` gives 12, ``12.5`` gives 12 and ``13.5`` gives 14. Plain integer
     text, by far the common case, takes the direct integer cast; only other
     text goes through the decimal shape check and exact rounding.
     """
-    t = _present(col)
-    exact = F.when(t.rlike(DECIMAL_TEXT), t.try_cast(_WORK_DECIMAL))
-    parsed = F.coalesce(t.try_cast(spark_type), F.bround(exact, 0).try_cast(spark_type))
-    return Reading(is_missing(col), parsed)
+    t = _present_sql(column)
+    return _reading(column, f"coalesce(try_cast({t} AS {spark_type}), "
+                            f"try_cast(bround({_exact_sql(t)}, 0) AS {spark_type}))")
 
 
-def rounded_decimal(col: Column, precision: int = 10, scale: int = 2) -> Reading:
+def rounded_decimal(column: str, precision: int = 10, scale: int = 2) -> Reading:
     """A decimal number rounded half away from zero to ``scale`` places.
 
     ``2.675`` gives 2.68. Values too large for the precision are malformed.
     """
-    t = _present(col)
-    exact = F.when(t.rlike(DECIMAL_TEXT), t.try_cast(_WORK_DECIMAL))
-    parsed = F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
-    return Reading(is_missing(col), parsed)
-
+    t = _present_sql(column)
+    return _reading(column, f"try_cast(round({_exact_sql(t)}, {scale}) "
+                            f"AS decimal({precision},{scale}))")
 
-def _from_year_one(date: Column) -> Column:
-    """The date, or NULL before year 1 (year 0000 parses in Spark but is not a calendar year)."""
-    return F.when(F.year(date) >= 1, date)
 
+def mdy_date(column: str) -> Reading:
+    """A real calendar date written month/day/four-digit year (year 0001 or later)."""
+    t = _present_sql(column)
+    date = f"try_to_date({t}, {_literal(MDY_PATTERN)})"
+    return _reading(column, f"(CASE WHEN {t} RLIKE {_literal(MDY_TEXT)} "
+                            f"AND year({date}) >= 1 THEN {date} END)")
 
-def mdy_date(col: Column, trim: bool = True) -> Reading:
-    """A real calendar date written month/day/four-digit year."""
-    t = _present(col) if trim else F.when(~is_missing(col), col)
-    parsed = F.when(t.rlike(MDY_TEXT), _from_year_one(F.try_to_date(t, MDY_PATTERN)))
-    return Reading(is_missing(col), parsed)
 
-
-def mdy_clock_date(col: Column, trim: bool = True) -> Reading:
+def mdy_clock_date(column: str) -> Reading:
     """The calendar date of a 12-hour timestamp such as ``1/20/2026 11:59:59 pm``.
 
     The time must be present and valid (hour 1 to 12); only the date is kept.
     """
-    t = _present(col) if trim else F.when(~is_missing(col), col)
-    stamp = F.try_to_timestamp(F.upper(t), F.lit(MDY_CLOCK_PATTERN))
-    parsed = F.when(t.rlike(MDY_CLOCK_TEXT), _from_year_one(F.to_date(stamp)))
-    return Reading(is_missing(col), parsed)
+    t = _present_sql(column)
+    date = f"to_date(try_to_timestamp(upper({t}), {_literal(MDY_CLOCK_PATTERN)}))"
+    return _reading(column, f"(CASE WHEN {t} RLIKE {_literal(MDY_CLOCK_TEXT)} "
+                            f"AND year({date}) >= 1 THEN {date} END)")
+
+
+def _from_year_one(date: Column) -> Column:
+    """The date, or NULL before year 1 (year 0000 parses in Spark but is not a calendar year)."""
+    return F.when(F.year(date) >= 1, date)
 
 
 def lenient_mdy_date(col: Column) -> Column:

@@ -16,29 +16,29 @@ from trackwell.functions import values as V
 from trackwell.schemas import ACTIVITY_RAW, SLEEP_RAW, SOURCE_FILE
 
 
-def activity_readings(c=F.col) -> dict[str, tuple[str, V.Reading]]:
+def activity_readings() -> dict[str, tuple[str, V.Reading]]:
     """Raw activity column -> (staged name, reading)."""
     return {
-        "Id": ("user_id", V.whole_number(c("Id"), "bigint")),
-        "ActivityDate": ("activity_date", V.mdy_date(c("ActivityDate"))),
-        "TotalSteps": ("total_steps", V.rounded_integer(c("TotalSteps"))),
-        "TotalDistance": ("total_distance", V.rounded_decimal(c("TotalDistance"), 10, 2)),
-        "VeryActiveMinutes": ("very_active_minutes", V.rounded_integer(c("VeryActiveMinutes"))),
-        "FairlyActiveMinutes": ("fairly_active_minutes", V.rounded_integer(c("FairlyActiveMinutes"))),
-        "LightlyActiveMinutes": ("lightly_active_minutes", V.rounded_integer(c("LightlyActiveMinutes"))),
-        "SedentaryMinutes": ("sedentary_minutes", V.rounded_integer(c("SedentaryMinutes"))),
-        "Calories": ("calories", V.rounded_integer(c("Calories"))),
+        "Id": ("user_id", V.whole_number("Id", "bigint")),
+        "ActivityDate": ("activity_date", V.mdy_date("ActivityDate")),
+        "TotalSteps": ("total_steps", V.rounded_integer("TotalSteps")),
+        "TotalDistance": ("total_distance", V.rounded_decimal("TotalDistance", 10, 2)),
+        "VeryActiveMinutes": ("very_active_minutes", V.rounded_integer("VeryActiveMinutes")),
+        "FairlyActiveMinutes": ("fairly_active_minutes", V.rounded_integer("FairlyActiveMinutes")),
+        "LightlyActiveMinutes": ("lightly_active_minutes", V.rounded_integer("LightlyActiveMinutes")),
+        "SedentaryMinutes": ("sedentary_minutes", V.rounded_integer("SedentaryMinutes")),
+        "Calories": ("calories", V.rounded_integer("Calories")),
     }
 
 
-def sleep_readings(c=F.col) -> dict[str, tuple[str, V.Reading]]:
+def sleep_readings() -> dict[str, tuple[str, V.Reading]]:
     """Raw sleep column -> (staged name, reading)."""
     return {
-        "Id": ("user_id", V.whole_number(c("Id"), "bigint")),
-        "SleepDay": ("sleep_date", V.mdy_clock_date(c("SleepDay"))),
-        "TotalSleepRecords": ("total_sleep_records", V.rounded_integer(c("TotalSleepRecords"))),
-        "TotalMinutesAsleep": ("total_minutes_asleep", V.rounded_integer(c("TotalMinutesAsleep"))),
-        "TotalTimeInBed": ("total_time_in_bed", V.rounded_integer(c("TotalTimeInBed"))),
+        "Id": ("user_id", V.whole_number("Id", "bigint")),
+        "SleepDay": ("sleep_date", V.mdy_clock_date("SleepDay")),
+        "TotalSleepRecords": ("total_sleep_records", V.rounded_integer("TotalSleepRecords")),
+        "TotalMinutesAsleep": ("total_minutes_asleep", V.rounded_integer("TotalMinutesAsleep")),
+        "TotalTimeInBed": ("total_time_in_bed", V.rounded_integer("TotalTimeInBed")),
     }
 
 
