@@ -14,7 +14,8 @@ from trackwell.operators import baseline, daily
 # Activity rows, NULL steps, zero steps, users with a baseline, users with fewer
 # than 10 baseline days, and the sum of baseline medians, per scale.
 FIGURES = {"sf0.001": (366, 6, 85, 14, 2, 149691.0),
-           "sf0.01": (3711, 93, 632, 147, 15, 1305096.0)}
+           "sf0.01": (3711, 93, 632, 147, 15, 1305096.0),
+           "sf0.1": (37460, 1010, 6338, 1470, 150, 12626380.5)}
 
 
 def _daily_steps(events):
@@ -36,7 +37,7 @@ def _daily_steps(events):
            ("sedentary_minutes", "int"), ("calories", "int")]])
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1"])
 def test_baselines_match_published_figures(spark, sf001, folder):
     events = spark.read.parquet(f"{sf001.replace('sf0.01', folder)}/events.parquet")
     uda = daily.user_daily_activity(_daily_steps(events))
@@ -52,7 +53,8 @@ def test_baselines_match_published_figures(spark, sf001, folder):
 
 # Sleep rows, user-days with several sleep rows, sleep-only user-days, joined days
 # with zero time in bed, and joined days with efficiency above 1, per scale.
-SLEEP_FIGURES = {"sf0.001": (240, 47, 10, 1, 4), "sf0.01": (2495, 488, 84, 24, 22)}
+SLEEP_FIGURES = {"sf0.001": (240, 47, 10, 1, 4), "sf0.01": (2495, 488, 84, 24, 22),
+                 "sf0.1": (24846, 4799, 769, 275, 214)}
 
 
 def _sleep_rows(events):
@@ -67,7 +69,7 @@ def _sleep_rows(events):
                          in_bed.cast("int").alias("total_time_in_bed"))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1"])
 def test_sleep_joins_match_published_figures(spark, sf001, folder):
     events = spark.read.parquet(f"{sf001.replace('sf0.01', folder)}/events.parquet")
     activity, sleep = _daily_steps(events), _sleep_rows(events)

@@ -18,10 +18,10 @@ SELECT metric_date, row_count, CASE WHEN n > 0 THEN CAST(s AS DOUBLE) / n END,
 FROM framed"""
 
 # Distinct order dates, dates flagged, and dates exactly at 30% per scale.
-FIGURES = {"sf0.001": (1094, 473, 152), "sf0.01": (2399, 1144, 28)}
+FIGURES = {"sf0.001": (1094, 473, 152), "sf0.01": (2399, 1144, 28), "sf0.1": (2405, 65, 1)}
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1"])
 def test_order_date_volume(spark, sf001, folder):
     tables = sf001.replace("sf0.01", folder)
     orders = spark.read.parquet(f"{tables}/orders.parquet")
