@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackwell.llm import (decontamination, line_spread, near_duplicates, packing, sharding, token_files,
-                           toxicity)
+from trackwell.llm import (decontamination, html_text, line_spread, near_duplicates, packing, search, sharding,
+                           token_files, toxicity, warc)
 from trackwell.llm.tokens import tokenizer_path
 from trackwell.session import new_run_folder
 from trackwell.sources.tables import read_table
@@ -62,3 +62,24 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate class of every document, named by the smallest document in it."""
     return near_duplicates.near_duplicate_classes(read_table(spark, tables, "documents")).select("doc_id", "class_id")
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page and its number of characters."""
+    pages = read_table(spark, tables, "pages")
+    return (pages.select("page_id", "url", html_text.extract_main_text().alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def web_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive every page, and report each record as read back."""
+    folder = new_run_folder(spark, "archives")
+    index = warc.write_archives(read_table(spark, tables, "pages"), folder)
+    return warc.read_archives(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that BM25 ranks first for each document whose id is divisible by 100."""
+    documents = read_table(spark, tables, "documents")
+    asked = documents.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_documents(asked, documents)
