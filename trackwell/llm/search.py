@@ -104,14 +104,14 @@ def top_documents(queries: DataFrame, documents: DataFrame, k: int = 10) -> Data
     def search(key: tuple, questions: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(questions) and len(shard):
-            index = ShardIndex(shard["doc_id"].to_numpy(), [text.lower().split() for text in shard["text"]], average)
+            index = ShardIndex(shard["doc_id"].to_numpy(), [text.split(" ") if text else [] for text in shard["text"]], average)
             for query_id, query in zip(questions["query_id"], questions["words"]):
                 docs, scores = index.top([(pair["word"], pair["idf"]) for pair in query], k)
                 found.append(pd.DataFrame({"query_id": query_id, "doc_id": docs, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
 
     # Every block of queries meets every shard once.
-    placed = texts.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+    placed = texts.select("doc_id", F.array_join(words(), " ").alias("text"),
                           F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     spread = asked.select("query_id", "words", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"),
