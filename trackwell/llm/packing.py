@@ -41,8 +41,8 @@ def document_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> Data
         encoder = text_encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                ids = memoryview(encoder.document(text))
+            for doc_id, ids in zip(batch["doc_id"].array, encoder.documents(batch["text"])):
+                ids = memoryview(ids)
                 total = len(ids) // 4
                 start, stop = 0, (total - 1) % capacity + 1
                 for piece in range(-(-total // capacity)):

@@ -33,7 +33,7 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                ids = [encoder.document(text) for text in batch.column("text").to_pylist()]
+                ids = list(encoder.documents(batch.column("text").to_pylist()))
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
                 yield pa.RecordBatch.from_arrays(

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 
@@ -20,8 +22,15 @@ END_ID = 2
 WORD_CACHE_SIZE = 400_000
 """Words whose ids a worker process keeps; the memory is freed when it is full."""
 
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+"""Latin letters that no rule joins with the punctuation behind them."""
+
 # White space as tokenizers define it: the four separators U+001C to U+001F are ordinary characters.
-_WORDS = re.compile("[^\\S\x1c-\x1f]*(?:\\S|[\x1c-\x1f])+|\\s+")
+_SPACE = "[^\\S\x1c-\x1f]"
+_WORDS = re.compile(f"{_SPACE}*[{_LETTERS}]+(?=[!-&(-/:-@\\[-^`{{-~])|{_SPACE}*(?:\\S|[\x1c-\x1f])+|\\s+")
+_PLAIN = re.compile(f" ?[{_LETTERS}]+")
+
+_END = END_ID.to_bytes(4, "little")
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -33,25 +42,40 @@ class TextEncoder(dict):
     """Maps words to their ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORD_CACHE_SIZE:
-            self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = encoded = np.array(ids, dtype="<u4").tobytes()
-        return encoded
-
-    def document(self, text: str | None) -> bytes:
-        """The ids of ``text`` (null: empty) and the end id, four bytes each."""
-        return b"".join(map(self.__getitem__, _WORDS.findall(text or ""))) + _END
-
-
-_END = END_ID.to_bytes(4, "little")
+        # Words of letters only are never split or rewritten but for their case, so they need no patterns.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.lowers = self.plain.normalizer is not None
+        if self.lowers:
+            self.plain.normalizer = normalizers.Lowercase()
+
+    def _learn(self, words: set[str]) -> None:
+        plain = [word for word in words if _PLAIN.fullmatch(word)]
+        others = list(words.difference(plain))
+        for tokenizer, texts, inputs in (
+                (self.plain, plain, [word.lstrip(" ") for word in plain] if self.lowers else plain),
+                (self.tokenizer, others, others)):
+            for word, found in zip(texts, tokenizer.encode_batch_fast(inputs, add_special_tokens=False)):
+                self[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def documents(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Of each text (null: empty) the ids and the end id, four bytes each."""
+        texts = iter(texts)
+        while some := list(islice(texts, 64)):
+            split = [_WORDS.findall(text or "") for text in some]
+            words = set(chain.from_iterable(split))
+            new = words.difference(self)
+            if len(self) + len(new) > WORD_CACHE_SIZE:
+                self.clear()
+                new = words
+            self._learn(new)
+            for text in split:
+                yield b"".join(map(self.__getitem__, text)) + _END
 
 
 @lru_cache(maxsize=2)
