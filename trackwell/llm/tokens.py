@@ -10,16 +10,15 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
-import numpy as np
-
 END_ID = 2
 """The id that ends every document."""
 
-WORD_CACHE_SIZE = 400_000
+WORD_CACHE_SIZE = 800_000
 """Words whose ids a worker process keeps; the memory is freed when it is full."""
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
@@ -45,6 +44,7 @@ class TextEncoder(dict):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         # Words of letters only are never split or rewritten but for their case, so they need no patterns.
@@ -54,14 +54,15 @@ class TextEncoder(dict):
         if self.lowers:
             self.plain.normalizer = normalizers.Lowercase()
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         plain = [word for word in words if _PLAIN.fullmatch(word)]
-        others = list(words.difference(plain))
+        others = [word for word in words if not _PLAIN.fullmatch(word)]
         for tokenizer, texts, inputs in (
                 (self.plain, plain, [word.lstrip(" ") for word in plain] if self.lowers else plain),
                 (self.tokenizer, others, others)):
             for word, found in zip(texts, tokenizer.encode_batch_fast(inputs, add_special_tokens=False)):
-                self[word] = np.array(found.ids, dtype="<u4").tobytes()
+                ids = found.ids
+                self[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     def documents(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Of each text (null: empty) the ids and the end id, four bytes each."""
@@ -69,10 +70,10 @@ class TextEncoder(dict):
         while some := list(islice(texts, 64)):
             split = [_WORDS.findall(text or "") for text in some]
             words = set(chain.from_iterable(split))
-            new = words.difference(self)
+            new = [word for word in words if word not in self]
             if len(self) + len(new) > WORD_CACHE_SIZE:
                 self.clear()
-                new = words
+                new = list(words)
             self._learn(new)
             for text in split:
                 yield b"".join(map(self.__getitem__, text)) + _END
