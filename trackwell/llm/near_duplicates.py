@@ -29,6 +29,9 @@ BANDS, ROWS = 16, 4
 LEADER_GROWTH = 8
 """How many times more texts of a bucket lead in each round than in the one before."""
 
+DRAW_BITS = 18
+"""An element's random numbers for each sample come from a table with this many bits of addresses."""
+
 COUNTERS = 1 << 18
 """Document frequencies are counted in this many hashed counters, whatever the corpus holds.
 
@@ -59,7 +62,8 @@ def document_weights(documents: DataFrame) -> np.ndarray:
         for batch in batches:
             for run, counts in zip(batch["run"], batch["counts"]):
                 sums[run] = sums.get(run, 0) + np.asarray(counts)
-        yield pd.DataFrame({"run": list(sums), "counts": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"run": list(sums), "counts": list(sums.values())})
 
     schema = "run int, counts array<long>"
     rows = (documents.select("text").mapInPandas(count, schema).repartition("run").mapInPandas(add, schema)
@@ -96,27 +100,33 @@ class WeightedSampler:
 
     def __init__(self) -> None:
         random = np.random.default_rng(20)
-        self.r = random.gamma(2, 1, 1 << 16)
-        self.b = random.random(1 << 16)
-        self.log_c = np.log(random.gamma(2, 1, 1 << 16))
+        self.r = random.gamma(2, 1, 1 << DRAW_BITS)
+        self.b = random.random(1 << DRAW_BITS)
+        self.log_c = np.log(random.gamma(2, 1, 1 << DRAW_BITS))
+        # At weight 1, which most shingles have, t is 0 and the rank depends on the draw alone.
+        self.plain_rank = (self.log_c + self.r * self.b - self.r).astype(np.float32)
         self.factors = random.integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def samples(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        best = np.full(len(self.factors), np.inf)
+        best = np.full(len(self.factors), np.inf, np.float32)
         drawn = np.zeros(len(self.factors), np.uint64)
         columns = np.arange(len(self.factors))
-        for at in range(0, len(shingles), 2048):
-            some = shingles[at:at + 2048]
-            bits = some[:, None] * self.factors
-            r = self.r[bits >> np.uint64(48)]
-            b = self.b[(bits >> np.uint64(32)) & np.uint64(0xFFFF)]
-            t = np.floor(np.log(weights[at:at + 2048])[:, None] / r + b)
-            rank = self.log_c[(bits >> np.uint64(16)) & np.uint64(0xFFFF)] - r * (t - b) - r
-            first = rank.argmin(0)
-            least = rank[first, columns]
-            better = least < best
-            sample = mixed(some[first] + t[first, columns].astype(np.int64).astype(np.uint64))
-            drawn, best = np.where(better, sample, drawn), np.minimum(least, best)
+        plain = weights == 1
+        for part in (np.flatnonzero(plain), np.flatnonzero(~plain)):
+            for at in range(0, len(part), 1024):
+                some = shingles[part[at:at + 1024]]
+                draw = ((some[:, None] * self.factors) >> np.uint64(64 - DRAW_BITS)).view(np.int64)
+                if plain[part[0]]:
+                    t, rank = None, self.plain_rank.take(draw)
+                else:
+                    r, b = self.r.take(draw), self.b.take(draw)
+                    t = np.floor(np.log(weights[part[at:at + 1024]])[:, None] / r + b)
+                    rank = (self.log_c.take(draw) - r * (t - b) - r).astype(np.float32)
+                first = rank.argmin(0)
+                least = rank[first, columns]
+                level = np.uint64(0) if t is None else t[first, columns].astype(np.int64).astype(np.uint64)
+                sample = mixed(some[first] + np.uint64(0x9E3779B97F4A7C15) * level)
+                drawn, best = np.where(least < best, sample, drawn), np.minimum(least, best)
         return drawn
 
     def buckets(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
