@@ -40,6 +40,8 @@ MDY_CLOCK_PATTERN = "M/d/yyyy h:mm:ss a"
 
 # Wide enough for any integer part that still fits an int or bigint after rounding.
 _WORK_DECIMAL = "decimal(38,18)"
+# More than 17 fraction digits of which a later one isn't 0: a single 1 in their place rounds the same way.
+LONG_FRACTION = r"^([+-]?[0-9]*\.[0-9]{17})[0-9]*[1-9][0-9]*$"
 
 
 def _literal(text: str) -> str:
@@ -92,7 +94,8 @@ def _reading(column: str, parsed_sql: str) -> Reading:
 
 def _exact_sql(text: str) -> str:
     return (f"(CASE WHEN {text} RLIKE {_literal(DECIMAL_TEXT)} "
-            f"THEN try_cast({text} AS {_WORK_DECIMAL}) END)")
+            f"THEN try_cast(regexp_replace({text}, {_literal(LONG_FRACTION)}, {_literal('$11')}) "
+            f"AS {_WORK_DECIMAL}) END)")
 
 
 def trimmed(col: Column) -> Column:

@@ -48,7 +48,9 @@ def user_baselines(daily_activity: DataFrame, days: int = 14) -> DataFrame:
 
 def user_activity_deviation(daily_activity: DataFrame, baselines: DataFrame) -> DataFrame:
     """Each keyed activity row with its user's baseline, ratio, difference and window flag."""
-    joined = daily_activity.join(baselines, "user_id", "left")
+    # Rows without a user have no baseline; past the join they don't meet in one task.
+    known = daily_activity.where(F.col("user_id").isNotNull()).join(baselines, "user_id", "left")
+    joined = known.unionByName(daily_activity.where(F.col("user_id").isNull()), allowMissingColumns=True)
     steps = F.col("total_steps")
     base = F.col("baseline_steps")
     in_window = F.col("activity_date").between(F.col("baseline_start_date"),

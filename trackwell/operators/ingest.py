@@ -277,7 +277,7 @@ def lake_object_rows(lake_objects: DataFrame) -> DataFrame:
     headers = B.HeaderCatalog.of(lake_objects.sparkSession, "_hl", staged)
     with_names = headers.with_header(staged, "_hl")
     return with_names.select(
-        "key", F.split(F.col("key"), "/").getItem(1).alias("dataset"),
+        "key", F.get(F.split(F.col("key"), "/"), F.lit(1)).alias("dataset"),
         _key_partition_date(F.col("key")).alias("partition_date"),
         F.coalesce(F.col("_header"), F.array().cast("array<string>")).alias("header"),
         "data_rows")
@@ -286,7 +286,7 @@ def lake_object_rows(lake_objects: DataFrame) -> DataFrame:
 def stale_lake_objects(lake_objects: DataFrame) -> DataFrame:
     """Objects whose dataset and file name recur under another date folder."""
     objects = csv_objects(lake_objects).select(
-        "key", F.split(F.col("key"), "/").getItem(1).alias("dataset"),
+        "key", F.get(F.split(F.col("key"), "/"), F.lit(1)).alias("dataset"),
         F.element_at(F.split(F.col("key"), "/"), -1).alias("file_name"),
         _key_partition_date(F.col("key")).alias("partition_date"))
     groups = objects.groupBy("dataset", "file_name").agg(

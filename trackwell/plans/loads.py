@@ -90,16 +90,14 @@ def run_direct_load(spark: SparkSession, drop_files: DataFrame, state: State,
     for row in pending.select("direct_table", "file_name").collect():
         names_by_table.setdefault(row.direct_table, []).append(row.file_name)
     tables = sorted(names_by_table)
+    if mode == "fail" and (taken := [table for table in tables if state.get(table) is not None]):
+        raise FileExistsError(f"nothing was loaded, these tables already exist: {', '.join(taken)}")
     for table in tables:
         existing = state.get(table)
-        if mode == "fail" and existing is not None:
-            raise FileExistsError(f"table {table} already exists")
-        if mode == "append" and existing is not None and state.warehouse.exists(table):
+        if mode == "append" and state.warehouse.exists(table):
             files = drop_files.where(F.col("file_name").isin(names_by_table[table]))
-            rows = loads.file_records(files, "file_name", loads.preferred_columns(table))
-            aligned = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c)
-                       for c in existing.columns]
-            state.warehouse.append(rows.select(*aligned), table)
+            state.warehouse.append(
+                loads.file_records(files, "file_name", loads.preferred_columns(table)), table)
             continue
         contents = loads.direct_load_table(drop_files, manifest, table, existing, mode,
                                            use_manifest, last_file_wins, names_by_table[table])
@@ -115,6 +113,16 @@ def run_direct_load(spark: SparkSession, drop_files: DataFrame, state: State,
 
 # -- lake landing -------------------------------------------------------------------
 
+def upload_manifest(spark: SparkSession, state: State) -> DataFrame:
+    """The upload manifest; before the first landing, an empty one."""
+    manifest = state.get(UPLOAD_MANIFEST)
+    if manifest is not None:
+        return manifest
+    return spark.createDataFrame(
+        [], "s3_key string, source_filename string, checksum string, etag string, "
+            "uploaded_at timestamp, byte_size bigint")
+
+
 def run_landing(spark: SparkSession, drop_files: DataFrame, lake: LakeStore, state: State,
                 raise_on_error: bool = True) -> DataFrame:
     """Land new or changed lake-bound files, then record them; return the plan carried out.
@@ -123,11 +131,7 @@ def run_landing(spark: SparkSession, drop_files: DataFrame, lake: LakeStore, sta
     with the body of the last file name. Errors do not stop valid files; they
     raise ``LandingErrors`` afterwards (unless ``raise_on_error`` is false).
     """
-    manifest = state.get(UPLOAD_MANIFEST)
-    if manifest is None:
-        manifest = spark.createDataFrame(
-            [], "s3_key string, source_filename string, checksum string, etag string, "
-                "uploaded_at timestamp, byte_size bigint")
+    manifest = upload_manifest(spark, state)
     plan = _frozen(spark, ingest.landing_plan(drop_files, manifest, lake.objects()))
     uploads = (plan.where(F.col("action") == "upload")
                .groupBy("lake_key").agg(F.max("file_name").alias("file_name")))

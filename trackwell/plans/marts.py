@@ -93,5 +93,5 @@ def cohort_trend_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trend = cohort.cohort_trend(models_for(spark, tables_dir).user_activity_deviation)
-    return cohort.latest_kpis(trend)
+    rows = cohort.cohort_rows(models_for(spark, tables_dir).user_activity_deviation)
+    return cohort.latest_kpis(cohort.daily_counts(rows))

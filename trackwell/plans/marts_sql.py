@@ -8,6 +8,8 @@ statement applies the same reading rules.
 
 from __future__ import annotations
 
+from trackwell.functions.values import LONG_FRACTION
+
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 _TOKENS = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None', '<NA>')"
 _DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
@@ -32,13 +34,13 @@ def _whole(c: str) -> str:
 
 def _int(c: str) -> str:
     p = _present(c)
-    exact = f"(CASE WHEN regexp_full_match({p}, {_DECIMAL}) THEN TRY_CAST({p} AS DECIMAL(38,18)) END)"
+    exact = f"(CASE WHEN regexp_full_match({p}, {_DECIMAL}) THEN TRY_CAST(regexp_replace({p}, '{LONG_FRACTION}', '\\11') AS DECIMAL(38,18)) END)"
     return f"TRY_CAST(round_even({exact}, 0) AS INTEGER)"
 
 
 def _dec2(c: str) -> str:
     p = _present(c)
-    exact = f"(CASE WHEN regexp_full_match({p}, {_DECIMAL}) THEN TRY_CAST({p} AS DECIMAL(38,18)) END)"
+    exact = f"(CASE WHEN regexp_full_match({p}, {_DECIMAL}) THEN TRY_CAST(regexp_replace({p}, '{LONG_FRACTION}', '\\11') AS DECIMAL(38,18)) END)"
     return f"TRY_CAST(round({exact}, 2) AS DECIMAL(10,2))"
 
 

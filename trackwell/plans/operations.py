@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trackwell.operators import ingest, manifests, runs
 from trackwell.plans import build
-from trackwell.plans.loads import (LandingErrors, State, run_direct_load, run_lake_reload,
+from trackwell.plans.loads import (LandingErrors, State, run_direct_load, run_lake_reload, upload_manifest,
                                    run_landing)
 from trackwell.plans.tracking import EVENTS_TABLE, RunTracker, StepFailed
 from trackwell.session import checkpointed, new_run_folder
@@ -152,9 +152,9 @@ def scheduled_lake_chain(spark: SparkSession, drop_files: DataFrame, lake: LakeS
     detection and by landing, and the valid files continue down the chain.
     """
     keys = ingest.lake_keys(drop_files)
-    upload_manifest = state.get("upload_manifest")
+    landed = upload_manifest(spark, state)
     report = _with_retry(lambda: manifests.pending_report(
-        keys, ingest.upload_plan(drop_files, upload_manifest, lake.objects(), keys), None)
+        keys, ingest.upload_plan(drop_files, landed, lake.objects(), keys), None)
         .transform(checkpointed))
     state.warehouse.write(report, PENDING_REPORT)
     try:
@@ -165,7 +165,7 @@ def scheduled_lake_chain(spark: SparkSession, drop_files: DataFrame, lake: LakeS
     marts = Warehouse(spark, state.warehouse.root + "/marts")
     _with_retry(lambda: build.build_models(spark, state.get("daily_activity"),
                                            state.get("sleep"), marts))
-    results = build.quality_suite(build.published_models(marts))
+    results = _with_retry(lambda: checkpointed(build.quality_suite(build.published_models(marts))))
     return report, results
 
 

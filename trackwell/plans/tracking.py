@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from trackwell.sources.warehouse import Warehouse
 
 EVENTS_TABLE = "run_events"
-MAX_ERROR_CHARS = 4000
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
@@ -49,7 +48,7 @@ class RunTracker:
     def _event(self, step: str, status: str, duration_ms: int | None = None,
                error: str | None = None) -> None:
         row = (self.run_id, step, status, dt.datetime.now(dt.timezone.utc), self._seq,
-               duration_ms, error[:MAX_ERROR_CHARS] if error else None)
+               duration_ms, error)
         self._seq += 1
         self.warehouse.append(self.spark.createDataFrame([row], EVENT_SCHEMA), EVENTS_TABLE)
 
@@ -66,7 +65,7 @@ class RunTracker:
             yield
         except Exception as exc:
             elapsed = int((time.monotonic() - began) * 1000)
-            text = f"{type(exc).__name__}: {exc}\n{traceback.format_exc(limit=3)}"
+            text = f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}"
             self._event(name, "failure", elapsed, text)
             raise StepFailed(text) from exc
         self._event(name, "success", int((time.monotonic() - began) * 1000))

@@ -28,23 +28,33 @@ CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 MAX_HEADER_SIGNATURES = 10_000
 
 
+# Stands for a line end between records; no text holds this code point, which Unicode reserves.
+_RECORD_END = "\uffff"
+
+
 def body_lines(content: Column) -> Column:
-    """Non-blank lines of a UTF-8 body (a leading byte-order mark is dropped)."""
+    """The header and records of a UTF-8 body, blank lines left out (a leading byte-order mark is dropped).
+
+    A quoted field may hold line breaks: of the pieces between quote
+    characters only every other one lies outside quotes, and lines end only
+    there. A body whose quotes don't pair up is split at every line break.
+    """
     text = F.regexp_replace(F.decode(content, "UTF-8"), "^﻿", "")
-    return F.filter(F.split(text, "\r?\n"), lambda line: line != "")
+    pieces = F.split(text, '"')
+    outside = F.transform(pieces, lambda piece, at: F.when(
+        at % 2 == 0, F.regexp_replace(piece, "\r?\n", _RECORD_END)).otherwise(piece))
+    paired = (F.instr(text, '"') > 0) & (F.size(pieces) % 2 == 1)
+    lines = F.when(paired, F.split(F.array_join(outside, '"'), _RECORD_END)).otherwise(F.split(text, "\r?\n"))
+    return F.filter(lines, lambda line: line != "")
 
 
 def header_line(lines: Column) -> Column:
     return F.try_element_at(lines, F.lit(1))
 
 
-# Bytes read from the start of a body to find its header line.
-HEADER_PREFIX_BYTES = 1 << 16
-
-
 def leading_header_line(content: Column) -> Column:
-    """The header line from only the first bytes of a body (no full decode)."""
-    return header_line(body_lines(F.substring(content, 1, HEADER_PREFIX_BYTES)))
+    """The header line of a body, whatever its length."""
+    return header_line(body_lines(content))
 
 
 def data_lines(lines: Column) -> Column:
@@ -69,7 +79,8 @@ def _schema(width: int) -> str:
 def fields(line: Column, width: int) -> Column:
     """The first ``width`` fields of a CSV line as an array (missing ones NULL)."""
     parsed = F.from_csv(line, _schema(width), CSV_OPTIONS)
-    return F.array(*[parsed[f"_c{i}"] for i in range(max(width, 1))])
+    # The lambda names the parsed line, which a plain array would parse again for every field.
+    return F.transform(F.array(parsed), lambda row: F.array(*[row[f"_c{i}"] for i in range(max(width, 1))]))[0]
 
 
 def field_at(line: Column, position: Column, width: int) -> Column:
@@ -126,11 +137,30 @@ class HeaderCatalog:
                 .drop("_header_line"))
 
 
+def table_names(names: Sequence[str]) -> list[str]:
+    """Column names for a table: of names that differ only in case, later ones get ``_2``, ``_3`` and so on."""
+    taken: set[str] = set()
+    unique = []
+    for name in names:
+        free, number = name, 1
+        while free.lower() in taken or (number > 1 and free in names):
+            number += 1
+            free = f"{name}_{number}"
+        taken.add(free.lower())
+        unique.append(free)
+    return unique
+
+
+def quoted(name: str) -> Column:
+    """A column by its exact name, in which a dot is an ordinary character."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def records(df: DataFrame, content_col: str, keep: Sequence[str], catalog: HeaderCatalog,
             columns: Sequence[str]) -> DataFrame:
     """One row per CSV record of each body, with ``keep`` columns and ``columns`` by header name.
 
-    A column missing from a body's header is NULL for its records; an empty
+    Columns are called as ``table_names`` says. A column missing from a body's header is NULL for its records; an empty
     field is NULL; values are the field text as written.
     """
     width = catalog.width
@@ -144,4 +174,4 @@ def records(df: DataFrame, content_col: str, keep: Sequence[str], catalog: Heade
         *keep,
         *[F.when(F.array_position("_header", name) > 0,
                  F.element_at("_f", F.array_position("_header", name).cast("int")))
-          .alias(name) for name in columns])
+          .alias(unique) for name, unique in zip(columns, table_names(columns))])

@@ -15,6 +15,7 @@ the same key.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackwell.operators.joins import broadcast_if_small
+from trackwell.sources.storage import arrow_uri, open_folder, qualified_path
 
 OBJECT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType(), False),
@@ -44,9 +46,7 @@ def object_path(root: str, key: str) -> str:
 
 def _write_partition(root: str):
     def write(rows):
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
+        filesystem, base = open_folder(arrow_uri(root))
         for row in rows:
             target = object_path(base, row["key"])
             folder = target.rsplit("/", 1)[0]
@@ -63,7 +63,7 @@ class LakeStore:
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified_path(spark, root).rstrip("/")
         self.base = base
 
     def write(self, objects: DataFrame) -> None:
@@ -98,6 +98,4 @@ class LakeStore:
 
 
 def _escape_regex(text: str) -> str:
-    import re
-
-    return re.escape(text.split("://", 1)[-1])
+    return re.escape(re.sub(r"^[a-z0-9]+:(//)?", "", text))
