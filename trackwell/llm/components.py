@@ -17,8 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                   "edges")
-    before = None
-    while True:
+    while not _all_stars(edges):
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         large = (both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -26,9 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smallest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         edges = saved(small.where("a != b").distinct(), "edges")
-        # An order-free fingerprint of the edges: once it stays, every node points at its component.
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a smaller node that has none itself: its component."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+                        .alias("end")).select("end.*")
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
