@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -11,6 +10,7 @@ WORD_CACHE_SIZE = 400_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+_LETTERS = np.random.default_rng(5).integers(1 << 63, size=256, dtype=np.uint64)
 
 
 def stable_hash(word: str) -> int:
@@ -18,20 +18,18 @@ def stable_hash(word: str) -> int:
     return int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
 
 
-class WordHashes(dict):
-    """Hashes of words, kept for the next text."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= WORD_CACHE_SIZE:
-            self.clear()
-        self[word] = value = stable_hash(word)
-        return value
-
-
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    """The worker process's word hashes, kept between tasks."""
-    return WordHashes()
+def word_codes(text: str | None) -> np.ndarray:
+    """One hash for each lower-case word of a text, in order: its bytes' random numbers times powers of their place."""
+    words = (text or "").lower().split()
+    if not words:
+        return np.zeros(0, np.uint64)
+    letters = np.frombuffer(f"{' '.join(words)} ".encode("utf-8", "surrogatepass"), np.uint8)
+    ends = np.flatnonzero(letters == ord(" ")) + 1
+    starts = np.r_[0, ends[:-1]]
+    lengths = ends - starts
+    places = np.arange(len(letters)) - np.repeat(starts, lengths)
+    powers = np.multiply.accumulate(np.full(lengths.max(), _STEP))
+    return mixed(np.add.reduceat(_LETTERS[letters] * powers[places], starts))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -50,6 +48,5 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` lower-case words; of all words together if there are fewer."""
-    words = (text or "").lower().split()
-    codes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
-    return window_hashes(codes, min(size, len(words)) or 1)
+    codes = word_codes(text)
+    return window_hashes(codes, min(size, len(codes)) or 1)
