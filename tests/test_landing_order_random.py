@@ -47,7 +47,7 @@ def _simulate(files, manifest, objects):
 
 
 @pytest.mark.parametrize("seed", [17, 3, 99])
-def test_landing_plan_matches_sequential_landing(spark, seed):
+def test_upload_plan_matches_sequential_landing(spark, seed):
     rng = random.Random(seed)
     stamp = dt.datetime(2026, 7, 1)
     drop_rows, files, manifest, objects, lake_rows, manifest_rows = [], [], {}, {}, [], []
@@ -74,5 +74,5 @@ def test_landing_plan_matches_sequential_landing(spark, seed):
     lake = spark.createDataFrame(
         lake_rows, "key string, content binary, byte_size bigint, modified_at timestamp")
     got = {r.file_name: r.action
-           for r in ingest.landing_plan(drop, upload_manifest, lake).collect()}
+           for r in ingest.upload_plan(drop, upload_manifest, lake).collect()}
     assert got == _simulate(files, manifest, objects)

@@ -25,6 +25,8 @@ CASES = [
     ("cohort_rows", marts_sql.COHORT_ROWS_SQL),
     ("cohort_trend", marts_sql.COHORT_TREND_SQL),
     ("latest_kpis", marts_sql.LATEST_KPIS_SQL),
+    ("activity_by_sleep_hours", marts_sql.ACTIVITY_BY_SLEEP_HOURS_SQL),
+    ("below_baseline_spells", marts_sql.BELOW_BASELINE_SPELLS_SQL),
 ]
 
 

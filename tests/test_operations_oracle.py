@@ -13,6 +13,7 @@ CASES = [
     (operations.direct_append_load, operations_sql.DIRECT_APPEND_LOAD_SQL),
     (operations.direct_ingest_rerun, operations_sql.DIRECT_INGEST_RERUN_SQL),
     (operations.lake_reload, operations_sql.LAKE_RELOAD_SQL),
+    (operations.lake_reload_sleep, operations_sql.LAKE_RELOAD_SLEEP_SQL),
     (operations.lake_landing, operations_sql.LAKE_LANDING_SQL),
     (operations.landing_rerun, operations_sql.LANDING_RERUN_SQL),
     (operations.scheduled_lake_run, operations_sql.SCHEDULED_LAKE_RUN_SQL),

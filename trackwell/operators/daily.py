@@ -87,3 +87,27 @@ def sleep_only_days(staged_activity: DataFrame, staged_sleep: DataFrame) -> Data
                    .distinct())
     return nights.join(active_days, ["user_id", "sleep_date"], "left_anti").select(
         "user_id", "sleep_date", "sleep_rows", "total_minutes_asleep")
+
+
+def restated_days(activity: DataFrame, sleep: DataFrame, new_activity: DataFrame, new_sleep: DataFrame) -> DataFrame:
+    """User-days of the health metrics that staged ``new_*`` rows would add or change.
+
+    Sums of sums are the sums of all rows, so the present rows are summed once
+    per user-day and serve both results.
+    """
+    activity = activity_per_user_day(activity)
+    sleep = sleep_per_user_day(sleep).withColumnRenamed("activity_date", "sleep_date")
+    before = daily_health_metrics(daily_user_summary(activity, sleep))
+    after = daily_health_metrics(daily_user_summary(activity.unionByName(new_activity), sleep.unionByName(new_sleep)))
+    measures = [name for name in before.columns if name not in ("user_id", "activity_date", "user_day_id")]
+    both = after.alias("after").join(
+        before.withColumn("known", F.lit(True)).alias("before"),
+        F.col("after.user_id").eqNullSafe(F.col("before.user_id"))
+        & F.col("after.activity_date").eqNullSafe(F.col("before.activity_date")), "left")
+    same = F.lit(True)
+    for name in measures:
+        same = same & F.col(f"after.{name}").eqNullSafe(F.col(f"before.{name}"))
+    shown = ["total_steps", "total_minutes_asleep", "sleep_efficiency_ratio"]
+    return both.where(F.col("known").isNull() | ~same).select(
+        "after.user_id", "after.activity_date", F.when(F.col("known"), "changed").otherwise("new").alias("change"),
+        *[F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in shown for side in ("before", "after")])

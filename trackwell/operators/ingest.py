@@ -154,26 +154,10 @@ def upload_plan(drop_files: DataFrame, upload_manifest: DataFrame,
 
     Skip when the upload manifest has the key with the file's checksum; else
     record only when the lake object at the key has the same SHA-256 (case
-    ignored); else upload. Each file is decided alone against the current lake
-    and manifest, even when several files share a key.
-    """
-    keys = keys if keys is not None else lake_keys(drop_files)
-    catalog = file_catalog(drop_files).select("file_name", "checksum")
-    plan = _key_state(keys.join(catalog, "file_name"), upload_manifest, lake_objects, drop_files)
-    action = F.when(F.col("error").isNull(),
-                    _decide(F.col("checksum"), F.col("_m_checksum"), F.col("_o_checksum")))
-    return plan.select("file_name", "lake_key", "checksum", action.alias("action"), "error")
-
-
-def landing_plan(drop_files: DataFrame, upload_manifest: DataFrame,
-                 lake_objects: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """The plan a landing run carries out: files sharing a key are decided in name order.
-
-    Landing applies files one after another, so a file sharing its key with
-    an earlier name sees the manifest record and object that the earlier file
-    left. Per key, the files (few: only names that clean alike share a key)
-    are folded in code-point order with ``aggregate``; a key held by one file
-    gets the same action as ``upload_plan``.
+    ignored); else upload. Landing applies files one after another, so a file
+    that shares its key with an earlier name meets the record and object that
+    the earlier file leaves. Per key, the files (few: only names that clean
+    alike share a key) are folded in code-point order with ``aggregate``.
     """
     keys = keys if keys is not None else lake_keys(drop_files)
     catalog = file_catalog(drop_files).select("file_name", "checksum")

@@ -70,17 +70,36 @@ _KEYS = f"""keys AS (
                           "JOIN routing r USING (file_name) WHERE r.lake_dataset IS NOT NULL)",
                           "file_name", "lake_dataset")}))"""
 
-_PLAN = """plan AS (
-  SELECT k.file_name, k.lake_key, c.checksum,
-         CASE WHEN k.error IS NOT NULL THEN NULL
-              WHEN m.s3_key IS NOT NULL THEN 'skip'
-              WHEN lower(sha256(o.content)) = lower(c.checksum) THEN 'sync_manifest'
+# Files sharing a key are decided in name order. A file is skip when the manifest
+# it meets holds its checksum: for the first file the stored manifest row, for
+# later ones the previous file's record (upload and sync record it, skip means it
+# was already there). The object it meets is the last earlier non-skip file's
+# body, or the stored object.
+_PLAN = """ordered AS (
+  SELECT k.file_name, k.lake_key, c.checksum, k.error,
+         row_number() OVER (PARTITION BY k.lake_key ORDER BY k.file_name) AS pos,
+         lag(c.checksum) OVER (PARTITION BY k.lake_key ORDER BY k.file_name) AS prev_checksum,
+         (SELECT max(m.checksum) FROM upload_manifest m WHERE m.s3_key = k.lake_key) AS m0,
+         (SELECT lower(sha256(o.content)) FROM lake_objects o WHERE o.key = k.lake_key) AS o0
+  FROM keys k JOIN catalog c USING (file_name) WHERE k.error IS NULL),
+skips AS (
+  SELECT *, coalesce(CASE WHEN pos = 1 THEN m0 ELSE prev_checksum END = checksum, false)
+              AS is_skip
+  FROM ordered),
+met AS (
+  SELECT *, coalesce(last_value(CASE WHEN NOT is_skip THEN lower(checksum) END IGNORE NULLS)
+                       OVER (PARTITION BY lake_key ORDER BY file_name
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), o0) AS o_met
+  FROM skips),
+plan AS (
+  SELECT file_name, lake_key, checksum,
+         CASE WHEN is_skip THEN 'skip' WHEN o_met = lower(checksum) THEN 'sync_manifest'
               ELSE 'upload' END AS action,
-         k.error
-  FROM keys k JOIN catalog c USING (file_name)
-  LEFT JOIN (SELECT DISTINCT s3_key, checksum FROM upload_manifest) m
-    ON m.s3_key = k.lake_key AND m.checksum = c.checksum
-  LEFT JOIN lake_objects o ON o.key = k.lake_key)"""
+         error
+  FROM met
+  UNION ALL
+  SELECT file_name, lake_key, checksum, NULL AS action, error
+  FROM keys JOIN catalog USING (file_name) WHERE error IS NOT NULL)"""
 
 _WITH = f"WITH {_CATALOG}, {_ROUTING}, {_KEYS}, {_PLAN}"
 

@@ -132,7 +132,7 @@ def run_landing(spark: SparkSession, drop_files: DataFrame, lake: LakeStore, sta
     raise ``LandingErrors`` afterwards (unless ``raise_on_error`` is false).
     """
     manifest = upload_manifest(spark, state)
-    plan = _frozen(spark, ingest.landing_plan(drop_files, manifest, lake.objects()))
+    plan = _frozen(spark, ingest.upload_plan(drop_files, manifest, lake.objects()))
     uploads = (plan.where(F.col("action") == "upload")
                .groupBy("lake_key").agg(F.max("file_name").alias("file_name")))
     bodies = (drop_files.select("file_name", "content").join(broadcast_if_small(uploads), "file_name")

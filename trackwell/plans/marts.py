@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackwell.operators import cohort, daily, staging, volume
+from trackwell.operators import cohort, daily, habits, staging, volume
 from trackwell.plans.models import Models
 from trackwell.sources.tables import Tables
 
@@ -95,3 +95,14 @@ def cohort_trend_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = cohort.cohort_rows(models_for(spark, tables_dir).user_activity_deviation)
     return cohort.latest_kpis(cohort.daily_counts(rows))
+
+
+def activity_by_sleep_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps relative to personal baseline, per full hours slept in the night of the same date."""
+    models = models_for(spark, tables_dir)
+    return habits.activity_by_sleep_hours(cohort.cohort_rows(models.user_activity_deviation), models.daily_user_summary)
+
+
+def below_baseline_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days that users spent below 0.8 of their own baseline."""
+    return habits.below_baseline_spells(cohort.cohort_rows(models_for(spark, tables_dir).user_activity_deviation))

@@ -244,3 +244,23 @@ COHORT_TREND_SQL = (f"WITH {_BASE}, {_BASELINE}, {_DEVIATION}, {_COHORT}, {_TREN
 LATEST_KPIS_SQL = (f"WITH {_BASE}, {_BASELINE}, {_DEVIATION}, {_COHORT}, {_TREND} "
                    f"SELECT activity_date, active_users, pct_users_below_0_8 * 100 AS pct_below_percent "
                    f"FROM trend ORDER BY activity_date DESC LIMIT 1")
+
+_DAY_RATIOS = """days AS (
+  SELECT user_id, activity_date, max(steps_pct_of_baseline) AS ratio FROM cohort GROUP BY user_id, activity_date)"""
+
+ACTIVITY_BY_SLEEP_HOURS_SQL = f"""WITH {_BASE}, {_SUMMARY}, {_BASELINE}, {_DEVIATION}, {_COHORT}, {_DAY_RATIOS}
+SELECT CAST(total_minutes_asleep // 60 AS BIGINT) AS hours_asleep, count(*) AS user_days,
+       count(DISTINCT user_id) AS users, quantile_cont(ratio, 0.25) AS p25, quantile_cont(ratio, 0.5) AS median_pct,
+       quantile_cont(ratio, 0.75) AS p75, avg(CASE WHEN ratio < 0.8 THEN 1 ELSE 0 END) AS share_below
+FROM days JOIN summary USING (user_id, activity_date) WHERE total_minutes_asleep >= 0
+GROUP BY total_minutes_asleep // 60"""
+
+# Days below that follow each other keep the same difference between their places
+# among all days of the user and among the low ones.
+BELOW_BASELINE_SPELLS_SQL = f"""WITH {_BASE}, {_BASELINE}, {_DEVIATION}, {_COHORT}, {_DAY_RATIOS},
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY activity_date)
+                     - row_number() OVER (PARTITION BY user_id, ratio < 0.8 ORDER BY activity_date) AS run,
+                  max(activity_date) OVER (PARTITION BY user_id) AS last_date FROM days)
+SELECT user_id, min(activity_date) AS start_date, max(activity_date) AS end_date, count(*) AS days,
+       avg(ratio) AS mean_ratio, max(activity_date) = max(last_date) AS ongoing
+FROM placed WHERE ratio < 0.8 GROUP BY user_id, run"""

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackwell.operators import ingest, manifests, runs
+from trackwell.operators import daily, ingest, loads, manifests, runs
 from trackwell.plans import build
 from trackwell.plans.loads import (LandingErrors, State, run_direct_load, run_lake_reload, upload_manifest,
                                    run_landing)
+from trackwell.plans.models import Models
 from trackwell.plans.tracking import EVENTS_TABLE, RunTracker, StepFailed
+from trackwell.schemas import DATASETS
 from trackwell.session import checkpointed, new_run_folder
 from trackwell.sources.lake import LakeStore
 from trackwell.sources.tables import Tables
@@ -96,13 +98,38 @@ def landing_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _land(spark, tables.drop_files(), lake, state)
 
 
+def _reloaded(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """A raw table after a full reload; without rows if the lake has no object for it."""
+    tables = Tables(spark, tables_dir)
+    state = _state(spark, tables)
+    run_lake_reload(spark, _lake(spark, tables), state)
+    if state.warehouse.exists(dataset):
+        return state.warehouse.read(dataset)
+    return state.initial[dataset].select(*DATASETS[dataset]["columns"]).limit(0)
+
+
 def lake_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw daily_activity table after a full reload from the lake."""
+    return _reloaded(spark, tables_dir, "daily_activity")
+
+
+def lake_reload_sleep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw sleep table after a full reload from the lake."""
+    return _reloaded(spark, tables_dir, "sleep")
+
+
+def pending_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-days of the health metrics that an append of the pending exports would add or change."""
     tables = Tables(spark, tables_dir)
-    state = _state(spark, tables)
-    run_lake_reload(spark, LakeStore(spark, new_run_folder(spark, "lake"),
-                                     base=tables.lake_objects()), state)
-    return state.get("daily_activity")
+    current = Models(tables.activity(), tables.sleep())
+    raw = {"daily_activity": current.activity_raw, "sleep": current.sleep_raw}
+    pending = {}
+    for name, table in raw.items():
+        rows = loads.direct_load_table(tables.drop_files(), tables.ingest_manifest(), name, None, mode="append")
+        empty = table.where(F.lit(False))
+        pending[name] = empty if rows is None else empty.unionByName(rows, allowMissingColumns=True)
+    added = Models(pending["daily_activity"], pending["sleep"])
+    return daily.restated_days(current.stg_daily_activity, current.stg_sleep, added.stg_daily_activity, added.stg_sleep)
 
 
 # -- tracked chains -------------------------------------------------------------------------

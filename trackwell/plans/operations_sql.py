@@ -63,41 +63,17 @@ SELECT CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS VARCHAR) AS direct_table
        CAST(NULL AS VARCHAR) AS checksum, CAST(NULL AS BIGINT) AS row_count
 WHERE false"""
 
+LAKE_RELOAD_SLEEP_SQL = _records(
+    "(SELECT key, content FROM lake_objects "
+    "WHERE starts_with(key, 'raw/sleep/') AND suffix(lower(key), '.csv'))", "key", False, _SLEEP_COLUMNS)
+
 LAKE_RELOAD_SQL = _records(
     "(SELECT key, content FROM lake_objects "
     "WHERE starts_with(key, 'raw/activity/') AND suffix(lower(key), '.csv'))", "key", False)
 
-# Files sharing a key are decided in name order. A file is skip when the manifest
-# it meets holds its checksum: for the first file the stored manifest row, for
-# later ones the previous file's record (upload and sync record it, skip means it
-# was already there). The object it meets is the last earlier non-skip file's
-# body, or the stored object.
-_ORDERED = """ordered AS (
-  SELECT k.file_name, k.lake_key, c.checksum, k.error,
-         row_number() OVER (PARTITION BY k.lake_key ORDER BY k.file_name) AS pos,
-         lag(c.checksum) OVER (PARTITION BY k.lake_key ORDER BY k.file_name) AS prev_checksum,
-         (SELECT max(m.checksum) FROM upload_manifest m WHERE m.s3_key = k.lake_key) AS m0,
-         (SELECT lower(sha256(o.content)) FROM lake_objects o WHERE o.key = k.lake_key) AS o0
-  FROM keys k JOIN catalog c USING (file_name) WHERE k.error IS NULL),
-skips AS (
-  SELECT *, coalesce(CASE WHEN pos = 1 THEN m0 ELSE prev_checksum END = checksum, false)
-              AS is_skip
-  FROM ordered),
-met AS (
-  SELECT *, coalesce(last_value(CASE WHEN NOT is_skip THEN lower(checksum) END IGNORE NULLS)
-                       OVER (PARTITION BY lake_key ORDER BY file_name
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), o0) AS o_met
-  FROM skips),
-landed AS (
-  SELECT file_name, lake_key,
-         CASE WHEN is_skip THEN 'skip' WHEN o_met = lower(checksum) THEN 'sync_manifest'
-              ELSE 'upload' END AS action,
-         error
-  FROM met
-  UNION ALL
-  SELECT file_name, lake_key, NULL AS action, error FROM keys WHERE error IS NOT NULL)"""
+_LANDED = f"{I._PLAN}, landed AS (SELECT file_name, lake_key, action, error FROM plan)"
 
-LAKE_LANDING_SQL = f"WITH {I._CATALOG}, {I._ROUTING}, {I._KEYS}, {_ORDERED} SELECT * FROM landed"
+LAKE_LANDING_SQL = f"WITH {I._CATALOG}, {I._ROUTING}, {I._KEYS}, {_LANDED} SELECT * FROM landed"
 
 # After a completed landing every valid file's record is in the manifest, except
 # where another valid file shares its key and overwrote it: those upload again.
@@ -132,5 +108,5 @@ sleep_export AS ({_records(
 # Landing, a full reload from the lake it left, the model build, then the 35
 # checks: the reloaded tables shadow the raw tables of the same names.
 SCHEDULED_LAKE_RUN_SQL = (
-    f"WITH {I._CATALOG}, {I._ROUTING}, {I._KEYS}, {_ORDERED}, {_LAKE_AFTER}, {_RELOADED}, "
+    f"WITH {I._CATALOG}, {I._ROUTING}, {I._KEYS}, {_LANDED}, {_LAKE_AFTER}, {_RELOADED}, "
     + checks_sql.QUALITY_SUITE_SQL.strip()[len("WITH "):])
