@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trackwell.llm import near_duplicates as N
 
@@ -48,6 +49,17 @@ def test_classes_join_all_similar_pairs_and_nothing_else(spark):
     assert found == {i: root(i) for i in range(len(rows))}
 
 
+def test_hundreds_of_drifting_versions_in_one_bucket_are_one_class(spark, monkeypatch):
+    """Each version is similar to the one before and after it only, so every single link counts."""
+    monkeypatch.setattr(N, "_text_buckets", lambda documents, weights: documents.select(
+        N.text_key().alias("text")).distinct().withColumn("bucket", F.lit(0)))
+    words = [f"w{i}" for i in range(8 * 400 + 104)]
+    rows = [(i, " ".join(words[8 * i:8 * i + 104]), "", 0) for i in range(400)]
+    rows += [(1000 + i, " ".join(f"{word}x" for word in text.split()), "", 0) for i, text, *_ in rows[:40]]
+    found = {r.doc_id: r.class_id for r in N.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: 0 if i < 1000 else 1000 for i, *_ in rows}
+
+
 def test_one_of_each_class_stays_with_all_columns(spark):
     rows = versions()
     documents = spark.createDataFrame([*rows, (None, rows[1][1], "x", 1), (None, "alone without id", "x", 1)], SCHEMA)

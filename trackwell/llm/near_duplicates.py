@@ -4,13 +4,15 @@ A text is the weighted set of its five-word shingles: how often each occurs,
 times an inverse document frequency. Improved consistent weighted sampling
 draws the same sample from two texts with a chance equal to their weighted
 Jaccard similarity. Samples are banded into buckets; texts that share a
-bucket are compared with the bucket's leader on their whole weighted sets,
-and verified links are joined into classes.
+bucket are compared with the bucket's leaders on their whole weighted sets,
+and verified links are joined into classes. Links between texts that never led
+are found by a join on their rarest shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,12 @@ BANDS, ROWS = 16, 4
 LEADER_GROWTH = 8
 """How many times more texts of a bucket lead in each round than in the one before."""
 
+ROUNDING = 1e-6
+"""How far sums of the same weights in another order may differ."""
+
+HOT_TEXTS = 256
+"""A shingle that more texts are joined on is dealt out in parts of about this many."""
+
 DRAW_BITS = 18
 """An element's random numbers for each sample come from a table with this many bits of addresses."""
 
@@ -45,8 +53,8 @@ LEAST_WEIGHT = 0.5
 """Weight of shingles that nearly all documents have. Two versions of a very common text still pass."""
 
 
-def document_weights(documents: DataFrame) -> np.ndarray:
-    """The inverse-document-frequency weight of each hashed counter, from all documents."""
+def document_shares(documents: DataFrame) -> np.ndarray:
+    """The share of all documents that has a shingle of each hashed counter."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, texts = np.zeros(COUNTERS, np.int64), 0
@@ -69,7 +77,12 @@ def document_weights(documents: DataFrame) -> np.ndarray:
     rows = (documents.select("text").mapInPandas(count, schema).repartition("run").mapInPandas(add, schema)
             .toPandas().sort_values("run"))
     *runs, texts = rows["counts"] if len(rows) else [np.zeros(COUNTERS), np.zeros(1)]
-    share = np.maximum(np.concatenate(runs) / max(int(texts[0]), 1), COMMON)
+    return np.concatenate(runs) / max(int(texts[0]), 1)
+
+
+def document_weights(documents: DataFrame) -> np.ndarray:
+    """The inverse-document-frequency weight of each hashed counter, from all documents."""
+    share = np.maximum(document_shares(documents), COMMON)
     return np.maximum(np.log1p(1 / share) / np.log1p(1 / COMMON), LEAST_WEIGHT).astype(np.float64)
 
 
@@ -174,6 +187,53 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights, min_similarity: float)
             .mapInPandas(verify, "a1 long, a2 long, b1 long, b2 long").select(key("a"), key("b")))
 
 
+def _prefixes(texts: DataFrame, weights, min_similarity: float) -> DataFrame:
+    """The rarest shingles of each text: ``text``, ``class``, ``shingle``, ``size`` and ``rest``.
+
+    ``size`` is the weight of the whole set and ``rest`` that of the shingle
+    and all more frequent ones. Two similar texts have more in common than the
+    shingles left out here weigh, so the rarest shingle they share is in both
+    prefixes.
+    """
+    shares = texts.sparkSession.sparkContext.broadcast(document_shares(texts))
+
+    @F.pandas_udf("shingles array<long>, rests array<double>")
+    def rarest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for text in batch:
+                shingles, sizes = weighted_set(text, weights.value)
+                order = np.lexsort((shingles, shares.value[_counter(shingles)]))
+                rest = sizes[order][::-1].cumsum()[::-1]
+                kept = rest >= min_similarity * rest[:1] - ROUNDING
+                found.append((shingles[order][kept].astype(np.int64), rest[kept]))
+            yield pd.DataFrame(found, columns=["shingles", "rests"])
+
+    return (texts.select(F.col("key").alias("text"), "class", rarest("text").alias("prefix"))
+            .select("text", "class", F.col("prefix.rests")[0].alias("size"),
+                    F.explode(F.arrays_zip("prefix.shingles", "prefix.rests")).alias("at"))
+            .select("text", "class", "size", F.col("at.shingles").alias("shingle"), F.col("at.rests").alias("rest")))
+
+
+def _pairs_between_classes(texts: DataFrame, weights, min_similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts in different classes, with all that are similar enough among them."""
+    prefixes = saved(_prefixes(texts, weights, min_similarity), "prefixes")
+    shared = (prefixes.groupBy("shingle")
+              .agg(F.ceil(F.count("*") / HOT_TEXTS).cast("int").alias("parts"),
+                   F.min("class").alias("first"), F.max("class").alias("last"))
+              .where("first != last").select("shingle", "parts"))
+    rows = saved(prefixes.join(shared, "shingle"), "shared-prefixes")
+    side = lambda name: [F.col(of).alias(f"{of}_{name}") for of in ("text", "class", "size", "rest")]
+    one = rows.select("shingle", F.pmod(F.xxhash64("text"), "parts").cast("int").alias("part"), *side("a"))
+    other = rows.select("shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *side("b"))
+    # At the rarest shingle that two texts share, no more than the smaller rest can be common.
+    needed = min_similarity / (1 + min_similarity) * (F.col("size_a") + F.col("size_b")) - ROUNDING
+    return (one.join(other, ["shingle", "part"])
+            .where((F.col("text_a") > F.col("text_b")) & (F.col("class_a") != F.col("class_b"))
+                   & (F.least("rest_a", "rest_b") >= needed))
+            .select(F.col("text_a").alias("a"), F.col("text_b").alias("b")).distinct())
+
+
 def text_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``node, component`` for each distinct text that is similar to another one.
 
@@ -182,7 +242,8 @@ def text_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     round, more in every round, and are compared with all texts of the bucket
     outside their own class. That ends when every text of every bucket has led
     or is in a leader's class. So a class of many versions costs about one
-    comparison for each, not one for each pair.
+    comparison for each, not one for each pair. What is left are links between
+    texts that led nowhere in their bucket and are in different classes.
     """
     spark = documents.sparkSession
     weights = spark.sparkContext.broadcast(document_weights(documents))
@@ -192,11 +253,12 @@ def text_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     texts = saved(documents.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
                   .join(members.select(F.col("text").alias("key")).distinct(), "key", "left_semi")
                   .dropDuplicates(["key"]), "bucket-texts")
-    waiting, classes, leading = members, None, 1
+    waiting, classes, leading, led = members, None, 1, []
     while True:
         rank = F.row_number().over(W.partitionBy("bucket").orderBy("text"))
         leaders = (waiting.withColumn("rank", rank).where(F.col("rank") <= leading)
                    .select("bucket", F.col("text").alias("leader")))
+        led.append(leaders)
         if classes is not None:
             leaders = _with_class(leaders, classes, "leader")
             pairs = (_with_class(members, classes, "text").join(leaders, "bucket")
@@ -204,17 +266,32 @@ def text_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -
         else:
             pairs = members.join(leaders, "bucket").where("text != leader")
         pairs = pairs.select(F.greatest("text", "leader").alias("a"), F.least("text", "leader").alias("b")).distinct()
-        links = _similar(pairs, texts, weights, min_similarity)
-        if classes is not None:
-            links = links.union(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        classes = connected_components(links)
+        classes = _joined(classes, _similar(pairs, texts, weights, min_similarity))
         taken = _with_class(leaders.select("bucket", "leader"), classes, "leader").select(
             "bucket", F.col("leader_class").alias("text_class")).distinct()
         waiting = saved(_with_class(waiting, classes, "text").join(taken, ["bucket", "text_class"], "left_anti")
                         .select("bucket", "text"), "waiting")
         if waiting.isEmpty():
-            return classes
+            break
         leading *= LEADER_GROWTH
+    leaders = reduce(DataFrame.union, led).withColumnRenamed("leader", "text")
+    quiet = saved(_with_class(members.join(leaders, ["bucket", "text"], "left_anti"), classes, "text"), "never-led")
+    mixed_buckets = (quiet.groupBy("bucket").agg(F.min("text_class").alias("first"), F.max("text_class").alias("last"))
+                     .where("first != last").select("bucket"))
+    open_texts = saved(texts.join(quiet.join(mixed_buckets, "bucket", "left_semi")
+                                  .select(F.col("text").alias("key"), F.col("text_class").alias("class")).distinct(), "key"),
+                       "open-texts")
+    if open_texts.isEmpty():
+        return classes
+    pairs = _pairs_between_classes(open_texts, weights, min_similarity)
+    return _joined(classes, _similar(pairs, open_texts, weights, min_similarity))
+
+
+def _joined(classes: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The classes after ``links`` between their texts are added."""
+    if classes is not None:
+        links = links.union(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return connected_components(links)
 
 
 def _with_class(rows: DataFrame, classes: DataFrame, name: str) -> DataFrame:
