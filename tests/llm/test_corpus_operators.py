@@ -56,6 +56,21 @@ def test_benchmark_items_are_found_with_other_values_if_used_consistently(spark)
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
 
 
+def test_benchmark_items_are_found_with_new_names_at_sentence_starts_or_one_changed_word(spark):
+    item = "Anna has 5 apples. Ben gives her 3 apples. How many apples does Anna have now?"
+    rows = [(1, item.replace("Anna", "Lena").replace("Ben", "Omar"), "s"), (2, item.replace("3 apples", "3 pears"), "s"),
+            (3, "Lena has 5 apples. Omar gives her no pears.", "s")]
+    found = decontamination.benchmark_matches(docs(spark, rows), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2]
+
+
+def test_benchmark_items_are_found_when_two_values_become_one(spark):
+    item = "A train runs 40 km before noon and then 120 km until it stops at the old bridge"
+    rows = [(1, item.replace("40", "60").replace("120", "60"), "s")]
+    found = decontamination.benchmark_matches(docs(spark, rows), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.share) for r in found.collect()] == [(1, 1.0)]
+
+
 def test_main_text_of_marked_and_unmarked_pages():
     page = ("<html><head><title>t</title><style>p{}</style></head><body><nav><a href=x>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><p>One\n  two<br>three <b>f</b>our"

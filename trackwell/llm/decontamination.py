@@ -2,9 +2,11 @@
 
 Texts are read as templates: numbers, names and units become typed
 placeholders. Windows of neighbouring template words are hash-joined with
-those of the benchmark. A document holds an item if it has most of the item's
-windows and fills the placeholders consistently: one value of the item always
-meets the same value of the document, and the other way round.
+those of the benchmark. A capitalised word that opens a sentence may be a name
+or not, so its windows are read both ways. A document holds an item if windows
+in common cover most of the item's words. Windows count only if they fill the
+placeholders consistently: one value of the item always meets the same value of
+the document.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackwell.llm.shingles import WORD_CACHE_SIZE, stable_hash, window_hashes
@@ -52,16 +54,17 @@ class TemplateWords(dict):
         return found
 
 
-def template(text: str | None, known: TemplateWords) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The words of a text, their template codes, and their kinds."""
+def template(text: str | None, known: TemplateWords) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a text, their hashes, their kinds, and which of the literal ones may be names that open a sentence."""
     words = (text or "").split()
     if not words:
-        return words, np.zeros(0, np.uint64), np.zeros(0, np.int8)
+        return words, np.zeros(0, np.uint64), np.zeros(0, np.int8), np.zeros(0, bool)
     hashes, number, unit, capital, ends = zip(*map(known.__getitem__, words))
     number, ends = np.array(number), np.array(ends)
     after_number, opens = np.r_[False, number[:-1]], np.r_[True, ends[:-1]]
-    kinds = np.select([number, np.array(unit) & after_number, np.array(capital) & ~opens], [NUMBER, UNIT, NAME], LITERAL)
-    return words, np.where(kinds == LITERAL, np.array(hashes, np.uint64), _CODES[kinds]), kinds
+    capital = np.array(capital)
+    kinds = np.select([number, np.array(unit) & after_number, capital & ~opens], [NUMBER, UNIT, NAME], LITERAL)
+    return words, np.array(hashes, np.uint64), kinds, capital & (kinds == LITERAL)
 
 
 def template_windows(texts: DataFrame, keys: dict[str, str], keep: np.ndarray | None = None) -> DataFrame:
@@ -77,15 +80,23 @@ def template_windows(texts: DataFrame, keys: dict[str, str], keep: np.ndarray |
         for batch in batches:
             found: list[tuple] = []
             for *key, text in batch.itertuples(index=False, name=None):
-                words, codes, kinds = template(text, known)
-                hashes = window_hashes(codes, WINDOW)
-                literals = np.convolve(kinds == LITERAL, np.ones(WINDOW, int), "valid") if len(hashes) else hashes
-                wanted = literals >= MIN_LITERALS
-                if keep is not None:
-                    wanted &= keep[hashes & np.uint64(len(keep) - 1)]
-                for at in np.flatnonzero(wanted).tolist():
-                    slots = [_EDGES.sub("", words[i]).lower() for i in range(at, at + WINDOW) if kinds[i] != LITERAL]
-                    found.append((*key, hashes[at].astype(np.int64), at, slots))
+                words, literal, kinds, opening = template(text, known)
+                if len(words) < WINDOW:
+                    continue
+                wanted = np.ones(len(words) - WINDOW + 1, bool)
+                for _ in range(2):
+                    hashes = window_hashes(np.where(kinds == LITERAL, literal, _CODES[kinds]), WINDOW)
+                    wanted &= np.convolve(kinds == LITERAL, np.ones(WINDOW, int), "valid") >= MIN_LITERALS
+                    if keep is not None:
+                        wanted &= keep[hashes & np.uint64(len(keep) - 1)]
+                    for at in np.flatnonzero(wanted).tolist():
+                        slots = [_EDGES.sub("", words[i]).lower() for i in range(at, at + WINDOW) if kinds[i] != LITERAL]
+                        found.append((*key, hashes[at].astype(np.int64), at, slots))
+                    # The other reading differs only in windows with a word that opens a sentence.
+                    kinds = np.where(opening, NAME, kinds)
+                    wanted = np.convolve(opening, np.ones(WINDOW, int), "valid") > 0
+                    if not wanted.any():
+                        break
             table = pd.DataFrame(found, columns=[*names, "window", "place", "slots"])
             yield table.astype({name: "Int64" for name in names})
 
@@ -94,11 +105,17 @@ def template_windows(texts: DataFrame, keys: dict[str, str], keep: np.ndarray |
             .mapInPandas(windows, f"{columns}, window long, place int, slots array<string>"))
 
 
+def _words_in(places: Column) -> Column:
+    """The places of all words in the windows at ``places``."""
+    return F.array_distinct(F.flatten(F.transform(places, lambda place: F.sequence(place, place + WINDOW - 1))))
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Documents that hold benchmark items: ``doc_id, item_id, share`` and the document's text key.
 
-    ``share`` is the part of the item's windows that the document has with
-    consistent placeholders. Items of fewer words than a window can't be
+    ``share`` is the part of the item's words that lie in windows which the
+    document has too, with consistent placeholders. Where a value of the item
+    meets several of the document, the words around it don't count. Items of fewer words than a window can't be
     found; null or empty texts hold nothing and are in nothing. Items with a
     null ``item_id`` are left out. Rows equal in ``doc_id`` and ``text``
     count once.
@@ -110,7 +127,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_share: flo
     # At most one row for each bit of the filter.
     keep[items.select(low.alias("low")).distinct().toPandas()["low"].to_numpy(np.int64)] = True
 
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+    sizes = items.groupBy("item_id").agg(F.size(_words_in(F.collect_set("place"))).alias("words"))
     questions = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     found = template_windows(documents, {"doc_id": "doc_id", "text_a": "xxhash64(coalesce(text, ''))",
                                          "text_b": "xxhash64(1, coalesce(text, ''))"}, keep)
@@ -119,13 +136,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_share: flo
     copies = (found.join(questions, "window")
               .groupBy(*document, (F.col("place") - F.col("item_place")).alias("distance"))
               .agg(F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
-                   F.collect_set("window").alias("seen")))
-    consistent = ((F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs"))
-                  & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")))
-    return (copies.where(consistent)
-            .select(*document, F.explode("seen").alias("window")).groupBy(*document)
-            .agg(F.count_distinct("window").alias("seen"))
-            .join(sizes, "item_id").withColumn("share", F.col("seen") / F.col("windows"))
+                   F.collect_set(F.struct("item_place", "item_slots")).alias("windows")))
+    values = F.col("pairs.item_slots")
+    torn = F.filter(F.array_distinct(values), lambda value: F.size(F.filter(values, lambda other: other == value)) > 1)
+    whole = F.filter("windows", lambda window: ~F.arrays_overlap(window["item_slots"], F.col("torn")))
+    places = copies.withColumn("torn", torn).select(
+        *document, F.col("windows.item_place").alias("all"), whole["item_place"].alias("whole"))
+    aligned = F.array_except(_words_in(F.col("whole")), _words_in(F.array_except("all", "whole")))
+    return (places.select(*document, F.explode(aligned).alias("word")).groupBy(*document)
+            .agg(F.count_distinct("word").alias("aligned"))
+            .join(sizes, "item_id").withColumn("share", F.col("aligned") / F.col("words"))
             .where(F.col("share") >= min_share)
             .select("doc_id", "item_id", "share", F.struct(F.col("text_a").alias("a"), F.col("text_b").alias("b")).alias("text_key")))
 
