@@ -82,6 +82,22 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert [main_text(odd) for odd in (None, "", "<", "<p>", "just text")] == ["", "", "<", "", "just text"]
 
 
+def test_main_text_of_pages_with_open_tags_and_wrappers():
+    text = "<p>The first long paragraph of this article.<p>The second long paragraph of it."
+    plain = "The first long paragraph of this article. The second long paragraph of it."
+    assert main_text(f"<head><title>t</title><body>{text}") == plain
+    assert main_text(f"<div><p class=notice>Log in{text}</div>") == plain
+    for wrapper in ("form", "div class=has-sidebar", "article class=no-sidebar", "div class=sidebar"):
+        assert main_text(f"<body><{wrapper}>{text}</{wrapper.split()[0]}>") == plain
+
+
+def test_main_text_is_chosen_by_its_amount():
+    text = "A long paragraph of the main text, with all that happened on that day. " * 4
+    links = "<p><a href=x>Link</a>" * 3
+    teasers = "<article><a href=x>Teaser</a></article>" * 3
+    assert main_text(f"<div><p>{text}{links}<p>The end.</div>{links}{teasers}") == f"{text}The end."
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "<p>é" + "x" * 2000
     rows = [(1, "http://a", long), (2, "http://b\r\nX: 1", long), (3, None, None), (4, "u", "short"), (5, "u", "short"),
