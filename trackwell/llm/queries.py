@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackwell.llm import (decontamination, html_text, line_spread, near_duplicates, packing, search, sharding,
-                           token_files, toxicity, warc)
+from trackwell.llm import (centroids, decontamination, html_text, line_spread, near_duplicates, packing, personal_data,
+                           search, sharding, token_files, toxicity, warc)
 from trackwell.llm.tokens import tokenizer_path
 from trackwell.session import new_run_folder
 from trackwell.sources.tables import read_table
@@ -83,3 +83,18 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     documents = read_table(spark, tables, "documents")
     asked = documents.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search.top_documents(asked, documents)
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Spans of personal data in every document, their counts, and a digest of those that need no context."""
+    found = read_table(spark, tables, "documents").select("doc_id", personal_data.personal_data().alias("found"))
+    certain = found.withColumn("certain", F.filter("found", lambda span: span.certain))
+    counts = [F.size(F.filter("certain", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return certain.select("doc_id", *counts, F.sha2(personal_data.spans_text(F.col("certain")), 256).alias("base_sha256"),
+                          personal_data.spans_text(F.col("found")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, its distance to the centroid, and each cluster's inertia."""
+    return centroids.cluster_vectors(read_table(spark, tables, "embeddings"), "vec_id", "embedding", size=64)
