@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwell.llm import (centroids, decontamination, html_text, line_spread, near_duplicates, packing, personal_data,
@@ -89,9 +89,11 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Spans of personal data in every document, their counts, and a digest of those that need no context."""
     found = read_table(spark, tables, "documents").select("doc_id", personal_data.personal_data().alias("found"))
     certain = found.withColumn("certain", F.filter("found", lambda span: span.certain))
-    counts = [F.size(F.filter("certain", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
-              for kind in ("email", "ip", "card", "phone")]
-    return certain.select("doc_id", *counts, F.sha2(personal_data.spans_text(F.col("certain")), 256).alias("base_sha256"),
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return certain.select("doc_id", *map(number_of, ("email", "ip", "card", "phone")), F.sha2(personal_data.spans_text(F.col("certain")), 256).alias("base_sha256"),
                           personal_data.spans_text(F.col("found")).alias("spans"))
 
 
