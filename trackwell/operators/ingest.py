@@ -68,27 +68,25 @@ def _lenient_date(dataset: Column, text: Column) -> Column:
 
 
 def body_date_range(files: DataFrame, content_col: str, dataset_col: str,
-                    catalog: B.HeaderCatalog, keep: list[str]) -> DataFrame:
+                    keep: list[str]) -> DataFrame:
     """Per body: whether its dataset's date column exists, and the least/greatest parseable date.
 
     Computed inside each file's row with array functions, so no shuffle.
     """
-    width = catalog.width
-    lines = B.body_lines(F.col(content_col))
-    staged = files.select(*keep, F.col(dataset_col).alias("_ds"), lines.alias("_lines"))
-    staged = staged.select(*keep, "_ds", B.header_line(F.col("_lines")).alias("_hl"),
-                           B.data_lines(F.col("_lines")).alias("_records"))
-    staged = catalog.with_header(staged, "_hl")
-    date_name = (F.when(F.col("_ds") == "daily_activity", F.lit(DATE_COLUMNS["daily_activity"]))
-                 .when(F.col("_ds") == "sleep", F.lit(DATE_COLUMNS["sleep"])))
-    position = F.coalesce(F.array_position(F.col("_header"), date_name), F.lit(0)).cast("int")
-    staged = staged.select(*keep, "_ds", "_records", position.alias("_pos"))
-    dates = F.transform(
-        F.col("_records"),
-        lambda line: _lenient_date(F.col("_ds"), B.field_at(line, F.col("_pos"), width)))
-    return staged.select(*keep, (F.col("_pos") > 0).alias("has_date_column"),
-                         F.array_min(dates).alias("min_date"),
-                         F.array_max(dates).alias("max_date"))
+    dataset = F.col(dataset_col)
+    date_name = (F.when(dataset == "daily_activity", F.lit(DATE_COLUMNS["daily_activity"]))
+                 .when(dataset == "sleep", F.lit(DATE_COLUMNS["sleep"])))
+
+    def dates_at(lines: Column, position: Column) -> Column:
+        dates = F.transform(B.data_lines(lines), lambda line: _lenient_date(dataset, B.field_at(line, position)))
+        return B.bound(dates, lambda dates: F.struct((position > 0).alias("has_date_column"), F.array_min(dates).alias("min_date"),
+                                                     F.array_max(dates).alias("max_date")))
+
+    def date_range(lines: Column) -> Column:
+        place = F.array_position(B.header_names(B.header_line(lines)), date_name)
+        return B.bound(F.coalesce(place, F.lit(0)).cast("int"), lambda position: dates_at(lines, position))
+    ranges = files.select(*keep, B.bound(B.body_lines(F.col(content_col)), date_range).alias("_range"))
+    return ranges.select(*keep, "_range.*")
 
 
 def lake_key(dataset: Column, partition_date: Column, file_name: Column) -> Column:
@@ -104,10 +102,7 @@ def lake_keys(drop_files: DataFrame) -> DataFrame:
     bound = (drop_files.where(F.col("file_name").endswith(".csv"))
              .select("file_name", "content", lake_dataset(F.col("file_name")).alias("lake_dataset"))
              .where(F.col("lake_dataset").isNotNull()))
-    headers = B.HeaderCatalog.of(drop_files.sparkSession,
-                                 B.leading_header_line(F.col("content")), bound)
-    ranges = body_date_range(bound, "content", "lake_dataset", headers,
-                             ["file_name", "lake_dataset"])
+    ranges = body_date_range(bound, "content", "lake_dataset", ["file_name", "lake_dataset"])
     error = (F.when(~F.col("has_date_column"), F.lit("missing_date_column"))
              .when(F.col("min_date").isNull(), F.lit("no_parseable_date")))
     keyed = ranges.select("file_name", "lake_dataset", error.alias("error"),
@@ -256,10 +251,8 @@ def lake_object_rows(lake_objects: DataFrame) -> DataFrame:
     objects = csv_objects(lake_objects)
     lines = B.body_lines(F.col("content"))
     staged = objects.select("key", lines.alias("_lines"))
-    staged = staged.select("key", B.header_line(F.col("_lines")).alias("_hl"),
-                           B.record_count(F.col("_lines")).alias("data_rows"))
-    headers = B.HeaderCatalog.of(lake_objects.sparkSession, "_hl", staged)
-    with_names = headers.with_header(staged, "_hl")
+    with_names = staged.select("key", B.header_names(B.header_line(F.col("_lines"))).alias("_header"),
+                               B.record_count(F.col("_lines")).alias("data_rows"))
     return with_names.select(
         "key", F.get(F.split(F.col("key"), "/"), F.lit(1)).alias("dataset"),
         _key_partition_date(F.col("key")).alias("partition_date"),
@@ -295,9 +288,7 @@ def lake_partition_spread(lake_objects: DataFrame) -> DataFrame:
     objects = (csv_objects(lake_objects)
                .select("key", "content", _key_dataset(F.col("key")).alias("_dataset"))
                .where(F.col("_dataset").isNotNull()))
-    headers = B.HeaderCatalog.of(lake_objects.sparkSession,
-                                 B.leading_header_line(F.col("content")), objects)
-    ranges = body_date_range(objects, "content", "_dataset", headers, ["key"])
+    ranges = body_date_range(objects, "content", "_dataset", ["key"])
     partition = _key_partition_date(F.col("key"))
     return ranges.select(
         "key", partition.alias("partition_date"), "min_date", "max_date",

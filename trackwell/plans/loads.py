@@ -97,7 +97,7 @@ def run_direct_load(spark: SparkSession, drop_files: DataFrame, state: State,
         if mode == "append" and state.warehouse.exists(table):
             files = drop_files.where(F.col("file_name").isin(names_by_table[table]))
             state.warehouse.append(
-                loads.file_records(files, "file_name", loads.preferred_columns(table)), table)
+                loads.file_records(files, "file_name", loads.preferred_columns(table), table=existing), table)
             continue
         contents = loads.direct_load_table(drop_files, manifest, table, existing, mode,
                                            use_manifest, last_file_wins, names_by_table[table])
