@@ -60,6 +60,31 @@ def test_hundreds_of_drifting_versions_in_one_bucket_are_one_class(spark, monkey
     assert found == {i: 0 if i < 1000 else 1000 for i, *_ in rows}
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_compared_pairs_grow_with_the_versions_not_their_square(spark, monkeypatch, with_original):
+    """Versions of one text that mostly aren't similar enough to each other still share buckets."""
+    similar, compared = N._similar, []
+
+    def counted(pairs, *rest):
+        compared[-1] += pairs.count()
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(N, "_similar", counted)
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    original = [word() for _ in range(150)]
+    for versions_ in (150, 600):
+        rows = []
+        for i in range(versions_):
+            text = original.copy()
+            for _ in range(0 if with_original and i == 0 else 3):
+                text[draw.randrange(len(text))] = word()
+            rows.append((i, " ".join(text), "", 0))
+        compared.append(0)
+        N.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA))
+    assert compared[1] <= 8 * compared[0]
+
+
 def test_one_of_each_class_stays_with_all_columns(spark):
     rows = versions()
     documents = spark.createDataFrame([*rows, (None, rows[1][1], "x", 1), (None, "alone without id", "x", 1)], SCHEMA)

@@ -12,11 +12,10 @@ are found by a join on their rarest shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window as W
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackwell.llm.components import connected_components
@@ -28,9 +27,6 @@ MIN_SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 """A pair at similarity 0.8 shares a bucket with a chance of 99.98 %."""
 
-LEADER_GROWTH = 8
-"""How many times more texts of a bucket lead in each round than in the one before."""
-
 ROUNDING = 1e-6
 """How far sums of the same weights in another order may differ."""
 
@@ -237,61 +233,40 @@ def _pairs_between_classes(texts: DataFrame, weights, min_similarity: float) ->
 def text_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``node, component`` for each distinct text that is similar to another one.
 
-    In every bucket the smallest text leads, and the others are compared with
-    it. Of the texts that stay outside the leader's class some lead the next
-    round, more in every round, and are compared with all texts of the bucket
-    outside their own class. That ends when every text of every bucket has led
-    or is in a leader's class. So a class of many versions costs about one
-    comparison for each, not one for each pair. What is left are links between
-    texts that led nowhere in their bucket and are in different classes.
+    Every bucket has one leader: the text with the most company in all its
+    buckets together. Among versions of one original that is the original, or
+    what lies closest to it, so a class of many versions costs a few
+    comparisons for each, not one for each pair. What is left are links
+    between texts that don't lead their bucket and are in different classes.
     """
     spark = documents.sparkSession
     weights = spark.sparkContext.broadcast(document_weights(documents))
     placed = saved(_text_buckets(documents, weights), "text-buckets")
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").select("bucket")
-    members = saved(placed.join(shared, "bucket"), "bucket-members")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    placed = placed.join(shared, "bucket")
+    company = placed.groupBy("text").agg(F.sum("texts").alias("company"))
+    members = saved(placed.select("bucket", "text").join(company, "text"), "bucket-members")
     texts = saved(documents.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-                  .join(members.select(F.col("text").alias("key")).distinct(), "key", "left_semi")
-                  .dropDuplicates(["key"]), "bucket-texts")
-    waiting, classes, leading, led = members, None, 1, []
-    while True:
-        rank = F.row_number().over(W.partitionBy("bucket").orderBy("text"))
-        leaders = (waiting.withColumn("rank", rank).where(F.col("rank") <= leading)
-                   .select("bucket", F.col("text").alias("leader")))
-        led.append(leaders)
-        if classes is not None:
-            leaders = _with_class(leaders, classes, "leader")
-            pairs = (_with_class(members, classes, "text").join(leaders, "bucket")
-                     .where("text_class != leader_class"))
-        else:
-            pairs = members.join(leaders, "bucket").where("text != leader")
-        pairs = pairs.select(F.greatest("text", "leader").alias("a"), F.least("text", "leader").alias("b")).distinct()
-        classes = _joined(classes, _similar(pairs, texts, weights, min_similarity))
-        taken = _with_class(leaders.select("bucket", "leader"), classes, "leader").select(
-            "bucket", F.col("leader_class").alias("text_class")).distinct()
-        waiting = saved(_with_class(waiting, classes, "text").join(taken, ["bucket", "text_class"], "left_anti")
-                        .select("bucket", "text"), "waiting")
-        if waiting.isEmpty():
-            break
-        leading *= LEADER_GROWTH
-    leaders = reduce(DataFrame.union, led).withColumnRenamed("leader", "text")
-    quiet = saved(_with_class(members.join(leaders, ["bucket", "text"], "left_anti"), classes, "text"), "never-led")
-    mixed_buckets = (quiet.groupBy("bucket").agg(F.min("text_class").alias("first"), F.max("text_class").alias("last"))
+                  .dropDuplicates(["key"]).join(company.select(F.col("text").alias("key")), "key", "left_semi"),
+                  "bucket-texts")
+    leaders = saved(members.groupBy("bucket").agg(F.max(F.struct("company", "text")).alias("first"))
+                    .select("bucket", F.col("first.text").alias("leader")), "leaders")
+    pairs = (members.join(leaders, "bucket").where("text != leader")
+             .select(F.col("text").alias("a"), F.col("leader").alias("b")).distinct())
+    classes = connected_components(_similar(pairs, texts, weights, min_similarity))
+
+    others = members.join(leaders.withColumnRenamed("leader", "text"), ["bucket", "text"], "left_anti")
+    others = saved(_with_class(others, classes, "text"), "never-led")
+    mixed_buckets = (others.groupBy("bucket").agg(F.min("text_class").alias("first"), F.max("text_class").alias("last"))
                      .where("first != last").select("bucket"))
-    open_texts = saved(texts.join(quiet.join(mixed_buckets, "bucket", "left_semi")
+    open_texts = saved(texts.join(others.join(mixed_buckets, "bucket", "left_semi")
                                   .select(F.col("text").alias("key"), F.col("text_class").alias("class")).distinct(), "key"),
                        "open-texts")
     if open_texts.isEmpty():
         return classes
-    pairs = _pairs_between_classes(open_texts, weights, min_similarity)
-    return _joined(classes, _similar(pairs, open_texts, weights, min_similarity))
-
-
-def _joined(classes: DataFrame | None, links: DataFrame) -> DataFrame:
-    """The classes after ``links`` between their texts are added."""
-    if classes is not None:
-        links = links.union(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    return connected_components(links)
+    pairs = saved(_pairs_between_classes(open_texts, weights, min_similarity), "pairs-between-classes")
+    links = _similar(pairs, open_texts, weights, min_similarity)
+    return connected_components(links.union(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def _with_class(rows: DataFrame, classes: DataFrame, name: str) -> DataFrame:
