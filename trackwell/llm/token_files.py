@@ -73,7 +73,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     parts = (rows.groupBy("part").agg(F.sum("n_tokens").alias("ids"))
              .select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("ids_before")))
-    return (rows.join(parts, "part")
+    # One row for each file part, so the ids themselves stay where they were read.
+    return (rows.join(F.broadcast(parts), "part")
             .select("doc_id", (F.col("ids_before") + F.col("first")).alias("start"), "n_tokens", "tokens"))
 
 
