@@ -19,7 +19,11 @@ END_ID = 2
 """The id that ends every document."""
 
 WORD_CACHE_SIZE = 800_000
-"""Words whose ids a worker process keeps; the memory is freed when it is full."""
+"""Words whose ids a worker process keeps.
+
+When it is full, further words are kept for a few texts only. After as many of
+those, the kept words are dropped too, as the texts have changed.
+"""
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 """Latin letters that no rule joins with the punctuation behind them."""
@@ -37,13 +41,14 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
-class TextEncoder(dict):
-    """Maps words to their ids as little-endian unsigned 32-bit integers."""
+class TextEncoder:
+    """Encodes texts by a map from words to their ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        super().__init__()
+        self.known: dict[str, bytes] = {}
+        self.turned_away = 0
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -54,7 +59,7 @@ class TextEncoder(dict):
         if self.lowers:
             self.plain.normalizer = normalizers.Lowercase()
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         plain = [word for word in words if _PLAIN.fullmatch(word)]
         others = [word for word in words if not _PLAIN.fullmatch(word)]
         for tokenizer, texts, inputs in (
@@ -62,7 +67,7 @@ class TextEncoder(dict):
                 (self.tokenizer, others, others)):
             for word, found in zip(texts, tokenizer.encode_batch_fast(inputs, add_special_tokens=False)):
                 ids = found.ids
-                self[word] = struct.pack(f"<{len(ids)}I", *ids)
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     def documents(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Of each text (null: empty) the ids and the end id, four bytes each."""
@@ -70,13 +75,18 @@ class TextEncoder(dict):
         while some := list(islice(texts, 64)):
             split = [_WORDS.findall(text or "") for text in some]
             words = set(chain.from_iterable(split))
-            new = [word for word in words if word not in self]
-            if len(self) + len(new) > WORD_CACHE_SIZE:
-                self.clear()
-                new = list(words)
+            new = words.difference(self.known)
+            passing = len(self.known) + len(new) > WORD_CACHE_SIZE
+            if passing and self.turned_away + len(new) > WORD_CACHE_SIZE:
+                self.known.clear()
+                new, passing, self.turned_away = words, False, 0
             self._learn(new)
             for text in split:
-                yield b"".join(map(self.__getitem__, text)) + _END
+                yield b"".join(map(self.known.__getitem__, text)) + _END
+            if passing:
+                self.turned_away += len(new)
+                for word in new:
+                    del self.known[word]
 
 
 @lru_cache(maxsize=2)
