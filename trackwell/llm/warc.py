@@ -28,6 +28,8 @@ FILE_BYTES = 256 << 20
 READ_GAP = 64 << 10
 """Unselected bytes between two records that one read may fetch along."""
 READ_BYTES = 8 << 20
+TASK_BYTES = 128 << 20
+"""Compressed bytes that one task reads at most, unless a single record is larger."""
 
 INDEX = "page_id long, url string, digest string, file string, offset long, length long"
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
@@ -148,5 +150,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     table[name] = pd.array([None if x is None else int(x) for x in table[name]], "Int64")
                 yield table
 
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small whatever it points to, so the records' lengths say how many tasks there should be.
+    stored = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-stored // TASK_BYTES))
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInPandas(read, RECORD)
