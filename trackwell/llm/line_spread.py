@@ -24,7 +24,7 @@ def _lines(documents: DataFrame, site: str) -> DataFrame:
     document = F.struct(F.col("doc_id").alias("doc_id"), text_key().alias("text"))
     lines = documents.select(document.alias("document"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                              F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return (lines.withColumn("line", F.trim("line")).where("line != ''")
+    return (lines.withColumn("line", F.regexp_replace("line", r"^\s+|\s+$", "")).where("line != ''")
             .select("document", "site", "place", text_key("line").alias("line")))
 
 
