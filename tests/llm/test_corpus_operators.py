@@ -43,6 +43,22 @@ def test_widespread_lines_stay_in_their_first_document_only(spark):
     assert line_spread.remove_widespread_lines(nothing).columns == nothing.columns
 
 
+def test_lines_differing_in_white_space_around_them_are_the_same(spark):
+    rows = [(i, f"{end}menu{end}\n\t\nown {i}", f"s{i}") for i, end in enumerate(["", "\r", "\t", " \t\r", "\f"])]
+    cleaned = {r.doc_id: r.text for r in line_spread.remove_widespread_lines(docs(spark, rows)).collect()}
+    assert cleaned == {0: rows[0][1]} | {i: f"\t\nown {i}" for i in range(1, 5)}
+
+
+def test_different_benchmark_items_with_one_id_are_all_found(spark):
+    items = [(9, "which old bridge carries the narrow road over the wide river near here"),
+             (9, "how many green apples fit in the small wooden box behind the door")]
+    rows = [(i, f"so {text} then", "s") for i, (_, text) in enumerate([*items, (9, " ".join(text for _, text in items))])]
+    found = decontamination.benchmark_matches(docs(spark, rows), spark.createDataFrame([*items, items[0]], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(0, 9, 1.0), (1, 9, 1.0), (2, 9, 1.0)]
+    none = decontamination.benchmark_matches(docs(spark, rows), spark.createDataFrame([], "item_id long, text string"))
+    assert none.count() == 0
+
+
 def test_benchmark_items_are_found_with_other_values_if_used_consistently(spark):
     item = "A train leaves the town with Anna at 40 km per hour and Anna must go on for 120 km until the old bridge"
     moved = item.replace("Anna", "Ivan").replace("40", "55").replace("120", "165")
@@ -114,6 +130,7 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert record.payload == (None if keeper else payload)
     one = warc.read_archives(index.where("page_id = 4"), f"{tmp_path}/warc").collect()
     assert [(r.page_id, bytes(r.payload)) for r in one] == [(4, b"short")]
+    assert warc.read_archives(index.where("page_id = 5 and page_id = 4"), f"{tmp_path}/warc").count() == 0
 
 
 def test_search_finds_what_scoring_every_document_finds(spark):

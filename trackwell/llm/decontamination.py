@@ -117,21 +117,22 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_share: flo
     document has too, with consistent placeholders. Where a value of the item
     meets several of the document, the words around it don't count. Items of fewer words than a window can't be
     found; null or empty texts hold nothing and are in nothing. Items with a
-    null ``item_id`` are left out. Rows equal in ``doc_id`` and ``text``
+    null ``item_id`` are left out; of different items with one id, each is
+    searched for and the largest share counts. Rows equal in ``doc_id`` and ``text``
     count once.
     """
-    items = saved(template_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id"]),
-                                   {"item_id": "item_id"}), "benchmark-windows")
+    items = saved(template_windows(benchmark.where("item_id is not null").dropDuplicates(["item_id", "text"]),
+                                   {"item_id": "item_id", "item_text": "xxhash64(text)"}), "benchmark-windows")
     low = F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)
     keep = np.zeros(1 << FILTER_BITS, bool)
     # At most one row for each bit of the filter.
     keep[items.select(low.alias("low")).distinct().toPandas()["low"].to_numpy(np.int64)] = True
 
-    sizes = items.groupBy("item_id").agg(F.size(_words_in(F.collect_set("place"))).alias("words"))
-    questions = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    sizes = items.groupBy("item_id", "item_text").agg(F.size(_words_in(F.collect_set("place"))).alias("words"))
+    questions = items.select("item_id", "item_text", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     found = template_windows(documents, {"doc_id": "doc_id", "text_a": "xxhash64(coalesce(text, ''))",
                                          "text_b": "xxhash64(1, coalesce(text, ''))"}, keep)
-    document = ["doc_id", "text_a", "text_b", "item_id"]
+    document = ["doc_id", "text_a", "text_b", "item_id", "item_text"]
     # Windows of one copy of an item lie at one distance from the item's own places.
     copies = (found.join(questions, "window")
               .groupBy(*document, (F.col("place") - F.col("item_place")).alias("distance"))
@@ -145,8 +146,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_share: flo
     aligned = F.array_except(_words_in(F.col("whole")), _words_in(F.array_except("all", "whole")))
     return (places.select(*document, F.explode(aligned).alias("word")).groupBy(*document)
             .agg(F.count_distinct("word").alias("aligned"))
-            .join(sizes, "item_id").withColumn("share", F.col("aligned") / F.col("words"))
+            .join(sizes, ["item_id", "item_text"]).withColumn("share", F.col("aligned") / F.col("words"))
             .where(F.col("share") >= min_share)
+            .groupBy("doc_id", "text_a", "text_b", "item_id").agg(F.max("share").alias("share"))
             .select("doc_id", "item_id", "share", F.struct(F.col("text_a").alias("a"), F.col("text_b").alias("b")).alias("text_key")))
 
 
