@@ -60,8 +60,8 @@ class TextEncoder:
             self.plain.normalizer = normalizers.Lowercase()
 
     def _learn(self, words: set[str]) -> None:
-        plain = [word for word in words if _PLAIN.fullmatch(word)]
-        others = [word for word in words if not _PLAIN.fullmatch(word)]
+        plain = list(filter(_PLAIN.fullmatch, words))
+        others = list(words.difference(plain))
         for tokenizer, texts, inputs in (
                 (self.plain, plain, [word.lstrip(" ") for word in plain] if self.lowers else plain),
                 (self.tokenizer, others, others)):
