@@ -156,6 +156,14 @@ def test_search_finds_what_scoring_every_document_finds(spark):
     assert set(found) == set(range(0, 700, 50))
 
 
+def test_search_leaves_texts_where_they_are_and_ranks_copies_by_id(spark):
+    rows = docs(spark, [(i, "one text in many copies", "s") for i in range(99, -1, -1)])
+    found = search.top_documents(spark.createDataFrame([(1, "many texts"), (2, "copies")], "query_id long, text string"), rows, 5)
+    assert {(r.query_id, r.doc_id, r["rank"]) for r in found.collect()} == {(q, i, i + 1) for q in (1, 2) for i in range(5)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroup" not in plan and "Generate" not in plan  # either would copy texts for each block of queries
+
+
 def test_toxicity_model_knows_unseen_spellings(spark):
     draw = np.random.default_rng(0)
     word = lambda: "".join(draw.choice(list("aeioulnrst"), 5))

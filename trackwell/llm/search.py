@@ -1,11 +1,15 @@
-"""Exact top-k search by BM25 over an inverted index in shards.
+"""Exact top-k search by BM25: documents stay where they are read, queries come to them.
 
 Statistics (number of documents, average length, document frequencies) are
-global, so scores don't depend on the sharding and the shards' best results
-merge exactly. Each shard keeps, for every word, the largest score it gives
-in each block of documents. As in block-max WAND, the sum of these maxima
-bounds what a block can score, and blocks that can't reach a query's current
-k-th result are skipped. Blocks are visited in the order of their bounds.
+global, so scores don't depend on how documents are dealt over tasks. Queries
+are written once to the shared folder. Each task indexes its documents in
+shards of bounded size, reads the queries block by block for every shard, and
+passes on a document only if it is among the ``k`` best that the task has seen
+for a query. Texts are never shuffled, and memory depends on neither the
+number of documents nor that of queries but for ``k`` scores a query.
+
+Every query is compared with every document, so the work grows with the
+product of their numbers.
 """
 
 from __future__ import annotations
@@ -13,71 +17,127 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window as W
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window as W
 from pyspark.sql import functions as F
 
+from trackwell.llm.shingles import codes_of
 from trackwell.llm.tables import saved
+from trackwell.session import new_run_folder
+from trackwell.sources.storage import arrow_uri, open_folder, qualified_path
+from trackwell.sources.tables import spread
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 8_000
-QUERY_BLOCK = 2_000
-BLOCK = 64
+SHARD_WORDS = 4_000_000
+QUERY_BLOCK = 1_000
+RARE_IDF = 4.0
+"""Words in fewer than about one of 50 documents have few postings in a shard, which are added all at once."""
 
 RESULT = "query_id long, doc_id long, score double"
 
 
-def words(text: str = "text") -> Column:
-    """Lower-case words of a text between white space."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda word: word != "")
+def _text_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The id in the first column and one hash per word, for each row whose lower-case text is in the second.
 
+    Words lie between ASCII white space. Hashes have 64 bits, so different words practically never share one.
+    """
+    for batch in batches:
+        for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            yield row, codes_of(b" ".join((text.as_py() or b"").split())).view(np.int64)
+
+
+def _word_statistics(texts: DataFrame) -> DataFrame:
+    """``word, texts, length``: in how many texts each word occurs; a row without a word has the number and length of all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, texts, length, size = [], 0, 0, 0
+
+        def counted() -> pa.RecordBatch:
+            words, times = np.unique(np.concatenate(waiting), return_counts=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())]), pa.array(np.r_[times, texts]),
+                 pa.array(np.r_[np.zeros(len(words), np.int64), length])], ["word", "texts", "length"])
+        for _, codes in _text_codes(batches):
+            waiting.append(np.unique(codes))
+            texts, length, size = texts + 1, length + len(codes), size + len(waiting[-1])
+            if size >= SHARD_WORDS:
+                yield counted()
+                waiting, texts, length, size = [], 0, 0, 0
+        if waiting:
+            yield counted()
+
+    return texts.mapInArrow(count, "word long, texts long, length long").groupBy("word").agg(
+        F.sum("texts").alias("texts"), F.sum("length").alias("length"))
 
-class ShardIndex:
-    """Postings of one shard, sorted by word and document, with block maxima."""
 
-    def __init__(self, doc_ids: np.ndarray, texts: list[list[str]], average: float):
-        self.doc_ids = doc_ids
-        self.words: dict[str, int] = {}
+def _query_words(queries: DataFrame) -> DataFrame:
+    """``query_id, word``: the distinct words of every query."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for query_id, codes in _text_codes(batches):
+            words = np.unique(codes)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), query_id, np.int64)), pa.array(words)], ["query_id", "word"])
+
+    return queries.mapInArrow(split, "query_id long, word long")
+
+
+class ShardIndex:
+    """Postings of some documents by word."""
+
+    def __init__(self, doc_ids: list[int], texts: list[np.ndarray], average: float):
+        self.doc_ids = np.array(doc_ids, np.int64)
+        counted = [np.unique(text, return_counts=True) for text in texts]
+        sizes = np.array([len(words) for words, _ in counted])
+        words, times = (np.concatenate(part) for part in zip(*counted))
+        docs = np.repeat(np.arange(len(texts)), sizes)
         lengths = np.array([len(text) for text in texts])
-        number = self.words.setdefault
-        coded = np.fromiter((number(word, len(self.words)) for text in texts for word in text), np.int64, lengths.sum())
-        pairs, times = np.unique(coded * len(texts) + np.repeat(np.arange(len(texts)), lengths), return_counts=True)
-        word, self.docs = pairs // len(texts), (pairs % len(texts)).astype(np.int32)
         # A posting's score but for the word's inverse document frequency.
-        self.parts = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.docs] / average))
-        self.starts = np.searchsorted(word, np.arange(len(self.words) + 1))
-        # One entry for each word and block of documents in which the word occurs.
-        self.block_starts = np.flatnonzero(np.diff(word * len(texts) + self.docs // BLOCK, prepend=-1))
-        self.block_of = self.docs[self.block_starts] // BLOCK
-        self.block_most = np.maximum.reduceat(self.parts, self.block_starts) if len(pairs) else self.parts
-        self.block_ranges = np.searchsorted(self.block_starts, self.starts)
-        self.blocks = -(-len(texts) // BLOCK)
-
-    def top(self, query: list[tuple[str, float]], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents (ties: smaller id first) and their scores."""
-        known = [(self.words[word], idf) for word, idf in query if word in self.words]
-        bounds = np.zeros(self.blocks)
-        for word, idf in known:
-            at = slice(self.block_ranges[word], self.block_ranges[word + 1])
-            bounds[self.block_of[at]] += idf * self.block_most[at]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        found, scores, least, at, step = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, 8
-        while at < len(order) and bounds[order[at]] * (1 + 1e-9) >= least:
-            visited = np.zeros(self.blocks, bool)
-            visited[order[at:at + step]] = True
-            some = np.zeros(len(self.doc_ids))
-            for word, idf in known:
-                postings = slice(self.starts[word], self.starts[word + 1])
-                inside = visited[self.docs[postings] // BLOCK]
-                some[self.docs[postings][inside]] += idf * self.parts[postings][inside]
-            new = np.flatnonzero(some)
-            found, scores = np.r_[found, new], np.r_[scores, some[new]]
-            best = np.lexsort((self.doc_ids[found], -scores))[:k]
-            found, scores = found[best], scores[best]
-            least = scores[-1] if len(scores) == k else 0.0
-            at, step = at + step, step * 4
-        return self.doc_ids[found], scores
+        parts = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[docs] / average))
+        order = np.argsort(words)
+        self.docs, self.parts = docs[order], parts[order]
+        self.words, self.starts = np.unique(words[order], return_index=True)
+        self.ends = np.r_[self.starts[1:], len(words)].astype(np.int64)
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """The place of each word in the index, -1 if no document has it."""
+        places = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[places] == words, places, -1) if len(self.words) else np.full(len(words), -1)
+
+    def scores(self, places: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """Every document's score for words at ``places``, sorted by ``idf``.
+
+        Each document adds up its words in this order, so equal texts have equal scores in all shards.
+        """
+        scores = np.zeros(len(self.doc_ids))
+        rare = np.searchsorted(idf, RARE_IDF)
+        starts, ends = self.starts[places], self.ends[places]
+        for start, end, weight in zip(starts[:rare].tolist(), ends[:rare].tolist(), idf[:rare].tolist()):
+            np.add.at(scores, self.docs[start:end], weight * self.parts[start:end])
+        sizes = (ends - starts)[rare:]
+        postings = np.arange(sizes.sum()) + np.repeat(starts[rare:] - np.cumsum(sizes) + sizes, sizes)
+        np.add.at(scores, self.docs[postings], np.repeat(idf[rare:], sizes) * self.parts[postings])
+        return scores
+
+
+def _shards(batches: Iterator[pa.RecordBatch], average: float) -> Iterator[ShardIndex]:
+    doc_ids, texts, size = [], [], 0
+    for doc_id, codes in _text_codes(batches):
+        doc_ids.append(doc_id)
+        texts.append(codes)
+        size += len(codes)
+        if size >= SHARD_WORDS:
+            yield ShardIndex(doc_ids, texts, average)
+            doc_ids, texts, size = [], [], 0
+    if doc_ids:
+        yield ShardIndex(doc_ids, texts, average)
+
+
+def _best(scores: np.ndarray, doc_ids: np.ndarray, k: int, least: float) -> np.ndarray:
+    """Places of the ``k`` best scores above 0 that reach ``least`` (ties: smaller id first)."""
+    found = np.flatnonzero((scores >= least) & (scores > 0))
+    if len(found) > k:
+        found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
+    return found[np.lexsort((doc_ids[found], -scores[found]))[:k]]
 
 
 def top_documents(queries: DataFrame, documents: DataFrame, k: int = 10) -> DataFrame:
@@ -88,34 +148,41 @@ def top_documents(queries: DataFrame, documents: DataFrame, k: int = 10) -> Data
     without an id are left out. Equal scores rank by ``doc_id``. A query that
     shares no word with any document, as an empty one, has no rows.
     """
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    totals = texts.agg(F.count("*").alias("n"), F.avg(F.size(words())).alias("length")).first()
-    count, average = totals["n"], max(totals["length"] or 0, 1e-9)
-    frequencies = texts.select(F.explode(F.array_distinct(words())).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    spark = documents.sparkSession
+    lower = F.lower("text").cast("binary").alias("text")
+    texts = spread(documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), lower))
+    statistics = saved(_word_statistics(texts), "word-statistics")
+    totals = statistics.where("word is null").first()
+    count, average = (totals["texts"], max(totals["length"] / totals["texts"], 1e-9)) if totals else (0, 1.0)
     idf = F.log1p((count - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
-    asked = saved(
-        queries.where("query_id is not null").dropDuplicates(["query_id"])
-        .select(F.col("query_id").cast("long"), F.explode(F.array_distinct(words())).alias("word"))
-        .join(frequencies, "word").groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(F.struct("word", idf.alias("idf")))).alias("words")), "queries")
-    shards = max(1, -(-count // SHARD_DOCUMENTS))
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-
-    def search(key: tuple, questions: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(questions) and len(shard):
-            index = ShardIndex(shard["doc_id"].to_numpy(), [text.split(" ") if text else [] for text in shard["text"]], average)
-            for query_id, query in zip(questions["query_id"], questions["words"]):
-                docs, scores = index.top([(pair["word"], pair["idf"]) for pair in query], k)
-                found.append(pd.DataFrame({"query_id": query_id, "doc_id": docs, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
-
-    # Every block of queries meets every shard once.
-    placed = texts.select("doc_id", F.array_join(words(), " ").alias("text"),
-                          F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
-                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    spread = asked.select("query_id", "words", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"),
-                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
-    found = spread.groupBy("shard", "block").cogroup(placed.groupBy("shard", "block")).applyInPandas(search, RESULT)
+    asked = queries.where("query_id is not null").dropDuplicates(["query_id"]).select(F.col("query_id").cast("long"), lower)
+    folder = new_run_folder(spark, "queries")
+    (_query_words(asked).join(statistics, "word").groupBy("query_id")
+     .agg(F.sort_array(F.collect_list(F.struct(idf.alias("idf"), "word"))).alias("words"))
+     .select("query_id", "words.word", "words.idf").write.parquet(folder))
+    root = arrow_uri(qualified_path(spark, folder))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.dataset as ds
+
+        filesystem, base = open_folder(root)
+        written = ds.dataset(base, filesystem=filesystem, format="parquet")
+        best: dict[int, np.ndarray] = {}
+        for shard in _shards(batches, average):
+            for block in written.to_batches(batch_size=QUERY_BLOCK, batch_readahead=1, fragment_readahead=1, use_threads=False):
+                words, weights = block.column("word"), block.column("idf").flatten().to_numpy()
+                places = shard.places(words.flatten().to_numpy())
+                ends = np.cumsum(np.r_[0, words.value_lengths().to_numpy()])
+                found = []
+                for query_id, start, end in zip(block.column("query_id").to_pylist(), ends, ends[1:]):
+                    known = places[start:end] >= 0
+                    scores = shard.scores(places[start:end][known], weights[start:end][known])
+                    seen = best.get(query_id, np.zeros(0))
+                    at = _best(scores, shard.doc_ids, k, seen[0] if len(seen) == k else 0.0)
+                    best[query_id] = np.sort(np.r_[seen, scores[at]])[-k:]
+                    found.append((np.full(len(at), query_id, np.int64), shard.doc_ids[at], scores[at]))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in zip(*found)], ["query_id", "doc_id", "score"])
+
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return texts.mapInArrow(search, RESULT).withColumn("rank", rank).where(F.col("rank") <= k)

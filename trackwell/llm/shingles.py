@@ -19,11 +19,15 @@ def stable_hash(word: str) -> int:
 
 
 def word_codes(text: str | None) -> np.ndarray:
-    """One hash for each lower-case word of a text, in order: its bytes' random numbers times powers of their place."""
-    words = (text or "").lower().split()
+    """One hash for each lower-case word of a text, in order."""
+    return codes_of(" ".join((text or "").lower().split()).encode("utf-8", "surrogatepass"))
+
+
+def codes_of(words: bytes) -> np.ndarray:
+    """One hash for each of the ``words``, with one space between them: its bytes' random numbers times powers of their place."""
     if not words:
         return np.zeros(0, np.uint64)
-    letters = np.frombuffer(f"{' '.join(words)} ".encode("utf-8", "surrogatepass"), np.uint8)
+    letters = np.frombuffer(words + b" ", np.uint8)
     ends = np.flatnonzero(letters == ord(" ")) + 1
     starts = np.r_[0, ends[:-1]]
     lengths = ends - starts
