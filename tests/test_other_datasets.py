@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tests.test_real_exports import drop_folder
 from trackwell.plans.other_datasets import load_other_datasets
+from trackwell.sources import tables
 from trackwell.sources.warehouse import Warehouse
 
 
@@ -22,3 +23,10 @@ def test_columns_get_the_type_that_all_their_values_have(spark, tmp_path):
     assert [r.asDict() for r in warehouse.read("weight").orderBy("Id").collect()][1] == {
         "Gone": None, "Id": 2, "Kg": None, "Manual": False, "Note": "5", "source_file": "weight.csv"}
     assert sorted(r.id_2 or 0 for r in warehouse.read("pulse").collect()) == [0, 7]
+
+
+def test_small_scans_are_dealt_without_sorting_them(spark):
+    dealt = tables.spread(spark.range(0, 1000, 1, 2))
+    assert "RoundRobinPartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
+    sizes = [len(part) for part in dealt.rdd.glom().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and sum(sizes) == 1000 and max(sizes) < 250
