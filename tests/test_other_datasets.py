@@ -30,3 +30,9 @@ def test_small_scans_are_dealt_without_sorting_them(spark):
     assert "RoundRobinPartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
     sizes = [len(part) for part in dealt.rdd.glom().collect()]
     assert len(sizes) == spark.sparkContext.defaultParallelism and sum(sizes) == 1000 and max(sizes) < 250
+
+
+def test_scans_of_many_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 50)
+    assert tables.spread(spark.range(0, 1000, 1, 8)).rdd.getNumPartitions() == 20
+    assert tables.spread(spark.range(0, 300, 1, 8)).rdd.getNumPartitions() == 8
