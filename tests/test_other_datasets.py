@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests.test_real_exports import drop_folder
+from trackwell.operators import other_datasets as O
 from trackwell.plans.other_datasets import load_other_datasets
 from trackwell.sources import tables
 from trackwell.sources.warehouse import Warehouse
@@ -25,6 +26,14 @@ def test_columns_get_the_type_that_all_their_values_have(spark, tmp_path):
     assert sorted(r.id_2 or 0 for r in warehouse.read("pulse").collect()) == [0, 7]
 
 
+def test_records_of_one_table_do_not_meet_in_one_task(spark):
+    files = spark.createDataFrame([("weight", f"weight_{i}.csv", bytearray(b"Id,Kg\n1,70\n2,80\n")) for i in range(4)],
+                                  "table_name string, file_name string, content binary")
+    records = O.other_records(files, O.table_columns(files).localCheckpoint())
+    assert sorted(tuple(r["values"]) for r in records.collect()) == [("1", "70")] * 4 + [("2", "80")] * 4
+    assert "SortMergeJoin" not in records._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_small_scans_are_dealt_without_sorting_them(spark):
     dealt = tables.spread(spark.range(0, 1000, 1, 2))
     assert "RoundRobinPartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()

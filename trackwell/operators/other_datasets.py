@@ -36,7 +36,8 @@ def other_records(files: DataFrame, columns: DataFrame) -> DataFrame:
     def value(name: Column) -> Column:
         place = F.array_position("_header", name).cast("int")
         return F.when(place > 0, F.nullif(F.try_element_at("_fields", place), F.lit("")))
-    return rows.join(columns, "table_name").select("table_name", F.col("file_name").alias("source_file"), "column_names",
+    # One row for each table, so records stay where they were parsed instead of meeting by table.
+    return rows.join(F.broadcast(columns), "table_name").select("table_name", F.col("file_name").alias("source_file"), "column_names",
                                                    F.transform("column_names", value).alias("values"))
 
 
