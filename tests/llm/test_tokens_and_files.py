@@ -36,6 +36,23 @@ def test_words_encode_like_whole_texts(file):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == plain_ids(file, texts)
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_new_words_of_letters_are_encoded_together(file):
+    encoder, texts = TextEncoder(tokenizer_path(file)), []
+    tokenizer = encoder.plain
+
+    class Counting:
+        def encode_batch_fast(self, some, **options):
+            texts.extend(some)
+            return tokenizer.encode_batch_fast(some, **options)
+
+    encoder.plain = Counting()
+    words = [a + b + c for a in "abcdefgh" for b in "éiou" for c in "klmn"]
+    [found] = encoder.documents([" ".join(words)])
+    assert len(texts) == 1
+    assert [np.frombuffer(found, "<u4").tolist()] == plain_ids(file, [" ".join(words)])
+
+
 def test_files_give_back_all_ids_in_order(spark, tmp_path):
     rows = [(i * 3, text, "other") for i, text in enumerate(TEXTS)]
     documents = spark.createDataFrame(rows[::-1], "doc_id long, text string, tokens string")

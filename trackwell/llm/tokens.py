@@ -15,6 +15,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
+import numpy as np
+
 END_ID = 2
 """The id that ends every document."""
 
@@ -30,9 +32,12 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 
 # White space as tokenizers define it: the four separators U+001C to U+001F are ordinary characters.
 _SPACE = "[^\\S\x1c-\x1f]"
-_WORDS = re.compile(f"{_SPACE}*[{_LETTERS}]+(?=[!-&(-/:-@\\[-^`{{-~])|{_SPACE}*(?:\\S|[\x1c-\x1f])+|\\s+")
+_WORDS = re.compile(f"{_SPACE}*+(?:[{_LETTERS}]++(?=[!-&(-/:-@\\[-^`{{-~])|[\\S\x1c-\x1f]++)|\\s+")
 _PLAIN = re.compile(f" ?[{_LETTERS}]+")
 
+# Stands between words that are encoded together; it has an id of its own.
+_MARK = "!"
+
 _END = END_ID.to_bytes(4, "little")
 
 
@@ -54,20 +59,31 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         # Words of letters only are never split or rewritten but for their case, so they need no patterns.
         self.plain = Tokenizer.from_file(path)
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Punctuation("isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.lowers = self.plain.normalizer is not None
         if self.lowers:
             self.plain.normalizer = normalizers.Lowercase()
+        [self.mark] = self._plain_ids([_MARK])
+
+    def _plain_ids(self, words: list[str]) -> list[int]:
+        """Ids of words encoded as one text, which takes half the time of a text for each, with a mark between them."""
+        text = _MARK.join(words)
+        [found] = self.plain.encode_batch_fast([text.replace(" ", "") if self.lowers else text], add_special_tokens=False)
+        return found.ids
 
     def _learn(self, words: set[str]) -> None:
         plain = list(filter(_PLAIN.fullmatch, words))
+        if plain:
+            ids = np.array(self._plain_ids(plain), "<u4")
+            marks = (np.flatnonzero(ids == self.mark) * 4).tolist()
+            data = ids.tobytes()
+            for word, start, end in zip(plain, [-4, *marks], [*marks, len(data)], strict=True):
+                self.known[word] = data[start + 4:end]
         others = list(words.difference(plain))
-        for tokenizer, texts, inputs in (
-                (self.plain, plain, [word.lstrip(" ") for word in plain] if self.lowers else plain),
-                (self.tokenizer, others, others)):
-            for word, found in zip(texts, tokenizer.encode_batch_fast(inputs, add_special_tokens=False)):
-                ids = found.ids
-                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            ids = found.ids
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     def documents(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Of each text (null: empty) the ids and the end id, four bytes each."""
