@@ -182,3 +182,16 @@ def test_toxicity_model_knows_unseen_spellings(spark):
     assert scores[1] < 0.5 < scores[2]
     assert all(0 <= score <= 1 for score in scores.values())
     assert toxicity.train([], []).scores([None])[0] < 0.5
+
+
+def test_template_words_of_letters_need_no_patterns(monkeypatch):
+    known = decontamination.TemplateWords()
+    text = "Then (Ann) ate 3 km of 2.5 apples. Ben Long saw it"
+    words, hashes, kinds, opening = decontamination.template(text, known)
+    kind = {decontamination.NUMBER: "#", decontamination.UNIT: "u", decontamination.NAME: "N", decontamination.LITERAL: "."}
+    assert "".join(map(kind.get, kinds.tolist())) == ".N.#u.#..N.."
+    assert [word for word, may_be_name in zip(words, opening) if may_be_name] == ["Then", "Ben"]
+    for pattern in ("_EDGES", "_NUMBER"):
+        monkeypatch.setattr(decontamination, pattern, None)
+    again = decontamination.template("apples Ann", known)
+    assert again[1].tolist() == [hashes[words.index("apples.")], hashes[1]] and again[2].tolist()[1] == decontamination.NAME

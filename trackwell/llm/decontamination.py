@@ -40,31 +40,40 @@ LITERAL, NUMBER, NAME, UNIT = range(4)
 _CODES = np.array([0, *(stable_hash(f"<{kind}>") for kind in ("number", "name", "unit"))], np.uint64)
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*%?")
 _EDGES = re.compile(r"^[^\w$€£+-]+|[^\w%]+$")
+_SENTENCE_END = re.compile(r"[.!?:]\W*$")
+
+# What is known of a word, kept in the lowest bits of its hash.
+IS_NUMBER, IS_UNIT, IS_CAPITAL, ENDS_SENTENCE = 1, 2, 4, 8
 
 
 class TemplateWords(dict):
-    """Of each word: hash, whether it is a number, unit or capitalised, and whether it ends a sentence."""
+    """The hash of each word, with bits for a number, a unit, a capitalised word and the end of a sentence."""
 
-    def __missing__(self, word: str) -> tuple[int, bool, bool, bool, bool]:
+    def __missing__(self, word: str) -> int:
         if len(self) >= WORD_CACHE_SIZE:
             self.clear()
-        core = _EDGES.sub("", word)
-        self[word] = found = (stable_hash(core.lower()), bool(_NUMBER.fullmatch(core)), core.lower() in UNITS,
-                              core[:1].isupper() and core[1:].islower(), bool(re.search(r"[.!?:]\W*$", word)))
+        letters = word.isalpha()
+        core = word if letters else _EDGES.sub("", word)
+        lower = core.lower()
+        bits = (IS_UNIT if lower in UNITS else 0) | (IS_CAPITAL if core[:1].isupper() and core[1:].islower() else 0)
+        if not letters:
+            bits |= (IS_NUMBER if _NUMBER.fullmatch(core) else 0) | (ENDS_SENTENCE if _SENTENCE_END.search(word) else 0)
+        self[word] = found = stable_hash(lower) & ~15 | bits
         return found
 
 
 def template(text: str | None, known: TemplateWords) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """The words of a text, their hashes, their kinds, and which of the literal ones may be names that open a sentence."""
     words = (text or "").split()
-    if not words:
-        return words, np.zeros(0, np.uint64), np.zeros(0, np.int8), np.zeros(0, bool)
-    hashes, number, unit, capital, ends = zip(*map(known.__getitem__, words))
-    number, ends = np.array(number), np.array(ends)
-    after_number, opens = np.r_[False, number[:-1]], np.r_[True, ends[:-1]]
-    capital = np.array(capital)
-    kinds = np.select([number, np.array(unit) & after_number, capital & ~opens], [NUMBER, UNIT, NAME], LITERAL)
-    return words, np.array(hashes, np.uint64), kinds, capital & (kinds == LITERAL)
+    found = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    bits = found.astype(np.uint8)
+    number, unit, capital = (bits & bit > 0 for bit in (IS_NUMBER, IS_UNIT, IS_CAPITAL))
+    unit[:1] = False
+    unit[1:] &= number[:-1]
+    opens = np.ones(len(words), bool)
+    opens[1:] = bits[:-1] & ENDS_SENTENCE > 0
+    kinds = np.select([number, unit, capital & ~opens], [NUMBER, UNIT, NAME], LITERAL)
+    return words, found & ~np.uint64(15), kinds, capital & (kinds == LITERAL)
 
 
 def template_windows(texts: DataFrame, keys: dict[str, str], keep: np.ndarray | None = None) -> DataFrame:
