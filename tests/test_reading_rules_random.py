@@ -137,3 +137,12 @@ def test_date_rules_match_calendar_reference(spark):
     for r in df.select("t", V.mdy_clock_date("t").parsed.alias("p")).collect():
         want = _expected_night(r.t)
         assert r.p == (None if want == "missing" else want), (r.t, r.p, want)
+
+
+def test_dates_are_parsed_once_and_have_no_year_zero(spark):
+    rows = spark.createDataFrame([("1/2/0000", "1/2/0000 1:00:00 AM"), ("1/2/0001", "1/2/0001 1:00:00 AM"), ("NA", " ")],
+                                 "day string, clock string")
+    for rule in (V.mdy_date("day"), V.mdy_clock_date("clock")):
+        assert rule.parsed_sql.count("try_to_") == 1
+        found = rows.select(rule.parsed.cast("string"), rule.missing, rule.malformed).collect()
+        assert [tuple(row) for row in found] == [(None, False, True), ("0001-01-02", False, False), (None, True, False)]
