@@ -53,6 +53,46 @@ def test_new_words_of_letters_are_encoded_together(file):
     assert [np.frombuffer(found, "<u4").tolist()] == plain_ids(file, [" ".join(words)])
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_words_are_cut_at_white_space_and_signs_as_tokenizers_see_them(file):
+    draw = random.Random(6)
+    signs = "aé ×İı9.,'\"“”\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\x1c\t\r\n\v\u0301\u0338Ж語"
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(30))) for _ in range(3000)]
+    encoder = TextEncoder(tokenizer_path(file))
+    for some in (["", None], [" \n"], texts):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.documents(some)] == plain_ids(file, some)
+
+
+def test_each_distinct_word_is_looked_up_once():
+    class Counting(dict):
+        count = 0
+
+        def get(self, word):
+            self.count += 1
+            return super().get(word)
+
+        def __getitem__(self, word):
+            self.count += 1
+            return super().__getitem__(word)
+
+    encoder = TextEncoder(tokenizer_path(FILES[1]))
+    encoder.known = Counting()
+    texts = ["one two, three"] * 500
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.documents(texts)] == plain_ids(FILES[1], texts)
+    assert encoder.known.count <= 2 * len(encoder.known)
+
+
+def test_words_beyond_the_cache_are_encoded_too(monkeypatch):
+    monkeypatch.setattr("trackwell.llm.tokens.WORD_CACHE_SIZE", 40)
+    monkeypatch.setattr("trackwell.llm.tokens.BATCH_CHARS", 100)
+    draw = random.Random(7)
+    texts = [" ".join(draw.choice("abcdefgh") * draw.randrange(1, 20) for _ in range(12)) for _ in range(200)]
+    encoder = TextEncoder(tokenizer_path(FILES[0]))
+    for ids, expected in zip(encoder.documents(texts), plain_ids(FILES[0], texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == expected
+        assert len(encoder.known) <= 40
+
+
 def test_files_give_back_all_ids_in_order(spark, tmp_path):
     rows = [(i * 3, text, "other") for i, text in enumerate(TEXTS)]
     documents = spark.createDataFrame(rows[::-1], "doc_id long, text string, tokens string")

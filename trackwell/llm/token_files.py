@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,10 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first = text_encoder(tokenizer), 0
         for whole in batches:
+            documents = encoder.documents(text.as_py() for text in whole.column("text"))
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                ids = list(encoder.documents(batch.column("text").to_pylist()))
+                ids = list(islice(documents, batch.num_rows))
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
                 yield pa.RecordBatch.from_arrays(

@@ -13,9 +13,10 @@ import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import batched, pairwise
 
 import numpy as np
+import pyarrow as pa
 
 END_ID = 2
 """The id that ends every document."""
@@ -27,14 +28,25 @@ When it is full, further words are kept for a few texts only. After as many of
 those, the kept words are dropped too, as the texts have changed.
 """
 
+BATCH_CHARS = 1 << 20
+"""Texts of about so many characters are encoded together, with one look-up for each of their distinct words."""
+
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 """Latin letters that no rule joins with the punctuation behind them."""
 
 # White space as tokenizers define it: the four separators U+001C to U+001F are ordinary characters.
-_SPACE = "[^\\S\x1c-\x1f]"
-_WORDS = re.compile(f"{_SPACE}*+(?:[{_LETTERS}]++(?=[!-&(-/:-@\\[-^`{{-~])|[\\S\x1c-\x1f]++)|\\s+")
+_WIDE_SPACES = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
+_SPACES = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+_SIGNS = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
+
 _PLAIN = re.compile(f" ?[{_LETTERS}]+")
 
+# By two neighbouring bytes of UTF-8 text: whether they end with such a letter.
+_ENDS_LETTER = np.zeros((256, 256), bool)
+for _letter in re.findall(f"[{_LETTERS}]", "".join(map(chr, range(0x250)))):
+    *_first, _last = _letter.encode()
+    _ENDS_LETTER[_first or slice(None), _last] = True
+
 # Stands between words that are encoded together; it has an id of its own.
 _MARK = "!"
 
@@ -46,6 +58,41 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
+def split_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The words of all ``texts`` in one array, and the number of words before each text and after the last.
+
+    A word starts with a text, with white space, or with punctuation behind a
+    letter. Words are slices of the texts' own memory; nothing is copied.
+    """
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    buffer = texts.buffers()[2].slice(ends[0], ends[-1] - ends[0])
+    ends = ends - ends[0]
+    data = np.frombuffer(buffer, np.uint8)
+    space = _SPACES[data]
+    for wide in _WIDE_SPACES.finditer(buffer):
+        space[wide.start():wide.end()] = True
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = space[1:] > space[:-1]
+    signs = np.flatnonzero(_SIGNS[data[2:]]) + 2
+    cut[signs[_ENDS_LETTER[data[signs - 2], data[signs - 1]]]] = True
+    cut[ends] = True
+    starts = np.flatnonzero(cut)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), buffer)
+    return words, np.searchsorted(starts, ends)
+
+
+def _batches(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    some, chars = [], 0
+    for text in texts:
+        some.append(text or "")
+        chars += len(some[-1])
+        if chars >= BATCH_CHARS:
+            yield some
+            some, chars = [], 0
+    if some:
+        yield some
+
+
 class TextEncoder:
     """Encodes texts by a map from words to their ids as little-endian unsigned 32-bit integers."""
 
@@ -87,22 +134,34 @@ class TextEncoder:
 
     def documents(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Of each text (null: empty) the ids and the end id, four bytes each."""
-        texts = iter(texts)
-        while some := list(islice(texts, 64)):
-            split = [_WORDS.findall(text or "") for text in some]
-            words = set(chain.from_iterable(split))
-            new = words.difference(self.known)
-            passing = len(self.known) + len(new) > WORD_CACHE_SIZE
-            if passing and self.turned_away + len(new) > WORD_CACHE_SIZE:
-                self.known.clear()
-                new, passing, self.turned_away = words, False, 0
-            self._learn(new)
-            for text in split:
-                yield b"".join(map(self.known.__getitem__, text)) + _END
-            if passing:
-                self.turned_away += len(new)
-                for word in new:
-                    del self.known[word]
+        for some in _batches(texts):
+            words, bounds = split_words(pa.array(some, pa.large_string()))
+            coded = words.dictionary_encode()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            ids = pa.array(self._word_ids(distinct), pa.large_binary()).take(coded.indices)
+            ends = np.frombuffer(ids.buffers()[1], np.int64)[bounds].tolist()
+            data = memoryview(ids.buffers()[2])
+            for start, end in pairwise(ends):
+                yield b"".join((data[start:end], _END))
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words; new ones are encoded, and kept if there is room."""
+        found = list(map(self.known.get, words))
+        new = {word for word, ids in zip(words, found) if ids is None}
+        if not new:
+            return found
+        passing = len(self.known) + len(new) > WORD_CACHE_SIZE
+        if passing and self.turned_away + len(new) > WORD_CACHE_SIZE:
+            self.known.clear()
+            new, passing, self.turned_away = set(words), False, 0
+        for some in batched(new, 4096):  # encoding takes much memory for each word
+            self._learn(set(some))
+        found = [self.known[word] if ids is None else ids for word, ids in zip(words, found)]
+        if passing:
+            self.turned_away += len(new)
+            for word in new:
+                del self.known[word]
+        return found
 
 
 @lru_cache(maxsize=2)
